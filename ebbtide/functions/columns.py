@@ -18,7 +18,7 @@ def day_age(ts: Column, cfg: ChurnConfig = DEFAULT) -> Column:
     (with the default cutoff of 1 April).
     """
     anchor = F.lit(cfg.age_anchor.date())
-    past_midnight = (ts != F.date_trunc("day", ts).cast("timestamp_ntz")).cast("int")
+    past_midnight = (ts.cast("timestamp_ntz") != F.to_date(ts).cast("timestamp_ntz")).cast("int")
     return (F.datediff(anchor, F.to_date(ts)) - past_midnight).cast("int")
 
 
