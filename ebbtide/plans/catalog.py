@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import transactions
+from ebbtide.plans import balances, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -24,6 +24,13 @@ JOBS: dict[str, Callable] = {
     "weekly_trend_features": transactions.weekly_trend_features,
     "billpay_regularity": transactions.billpay_regularity,
     "event_totals_90d": transactions.event_totals_90d,
+    "observed_balances": balances.observed_balances,
+    "balance_level_stats": balances.balance_level_stats,
+    "balance_zero_and_period_means": balances.balance_zero_and_period_means,
+    "balance_slopes": balances.balance_slopes,
+    "balance_dormancy_streaks": balances.balance_dormancy_streaks,
+    "days_since_drain": balances.days_since_drain,
+    "balance_series_audit": balances.balance_series_audit,
 }
 
 

@@ -25,7 +25,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]").astype("int64")
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
+            out[c] = out[c].map(lambda v: pd.Timestamp(v).value // 1000 if hasattr(v, "isoformat") else v)
     return out
 
 
