@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import balances, transactions
+from ebbtide.plans import balances, features, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -31,6 +31,12 @@ JOBS: dict[str, Callable] = {
     "balance_dormancy_streaks": balances.balance_dormancy_streaks,
     "days_since_drain": balances.days_since_drain,
     "balance_series_audit": balances.balance_series_audit,
+    "account_attributes": features.account_attributes,
+    "activity_shift_ratios": features.activity_shift_ratios,
+    "balance_social_tenure_ratios": features.balance_social_tenure_ratios,
+    "dormancy_flags": features.dormancy_flags,
+    "churn_feature_matrix": features.churn_feature_matrix,
+    "missing_value_imputation": features.missing_value_imputation,
 }
 
 
