@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
-from ebbtide.functions.columns import ratio
 from ebbtide.sources.observe import observe_before
 
 KEY, DATE, BAL = "ACCOUNT_ID", "DATE", "AVAILABLE_BALANCE"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import balances, features, transactions
+from ebbtide.plans import audits, balances, features, scores, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -37,6 +37,25 @@ JOBS: dict[str, Callable] = {
     "dormancy_flags": features.dormancy_flags,
     "churn_feature_matrix": features.churn_feature_matrix,
     "missing_value_imputation": features.missing_value_imputation,
+    "roc_auc_by_score": scores.roc_auc_by_score,
+    "average_precision_by_score": scores.average_precision_by_score,
+    "precision_recall_top_decile_with_ties": scores.precision_recall_top_decile_with_ties,
+    "precision_recall_top_decile_exact": scores.precision_recall_top_decile_exact,
+    "outreach_list_and_lift": scores.outreach_list_and_lift,
+    "fold_auc_summary": scores.fold_auc_summary,
+    "label_summary": scores.label_summary,
+    "score_summary": scores.score_summary,
+    "blend_weight_search": scores.blend_weight_search,
+    "finalize_scores_to_template": scores.finalize_scores_to_template,
+    "roc_auc_by_region": scores.roc_auc_by_region,
+    "feature_auc_screen": scores.feature_auc_screen,
+    "transaction_type_audit": audits.transaction_type_audit,
+    "duplicate_transfer_report": audits.duplicate_transfer_report,
+    "input_coverage_report": audits.input_coverage_report,
+    "churn_rate_by_segment": audits.churn_rate_by_segment,
+    "pareto_concentration_curve": audits.pareto_concentration_curve,
+    "pareto_breakpoint": audits.pareto_breakpoint,
+    "profile_quantiles_approx": audits.profile_quantiles_approx,
 }
 
 
