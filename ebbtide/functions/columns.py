@@ -57,3 +57,15 @@ def unix_key(c: Column, type_name: str) -> Column:
     if type_name in ("timestamp", "timestamp_ntz"):
         return F.unix_micros(c.cast("timestamp")).cast("double")
     return c.cast("double")
+
+
+def attach_scalars(df, one_row):
+    """Adds the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping keys, which always has
+    exactly one row; it is broadcast, so ``df`` is neither shuffled nor
+    multiplied.
+    """
+    from pyspark.sql import functions as F
+
+    return df.crossJoin(F.broadcast(one_row))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import attach_scalars
 from ebbtide.operators.ranking import DEFAULT_ROWS_PER_BUCKET, row_ranks, running_totals
 
 
@@ -23,7 +24,7 @@ def pareto_curve(totals: DataFrame, key: str, total: str,
     cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True, rows_per_bucket=rows_per_bucket)
     cum = cum.select(total, (F.col("_c_cum") - F.col("_c")).alias("_cb"), (F.col("_s_cum") - F.col("_s")).alias("_sb"))
     grand = active.agg(F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_T"))
-    j = ranked.join(cum, total).crossJoin(F.broadcast(grand))
+    j = attach_scalars(ranked.join(cum, total), grand)
     running = F.col("_sb") + (F.col("rank") - F.col("_cb")) * F.col(total)
     return j.select(
         F.col("rank").cast("long"), key, F.col(total).cast("long"),
@@ -44,7 +45,7 @@ def pareto_breakpoint(totals: DataFrame, total: str, share_pct: int = 80,
     vt = active.groupBy(total).agg(F.count(F.lit(1)).alias("_c"), F.sum(total).alias("_s"))
     cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True, rows_per_bucket=rows_per_bucket)
     grand = active.agg(F.count(F.lit(1)).alias("active_accounts"), F.sum(total).alias("total_events"))
-    j = cum.crossJoin(F.broadcast(grand))
+    j = attach_scalars(cum, grand)
     target = F.lit(share_pct) * F.col("total_events")
     reached = F.lit(100) * F.col("_s_cum") >= target
     first = j.where(reached).agg(F.max_by(F.struct(total, "_c_cum", "_c", "_s_cum", "_s"), F.col(total)).alias("g"))
@@ -53,7 +54,7 @@ def pareto_breakpoint(totals: DataFrame, total: str, share_pct: int = 80,
     need = target - F.lit(100) * sb
     step = F.lit(100) * F.col(f"g.{total}")
     r = cb + F.floor((need + step - 1) / step)
-    out = grand.crossJoin(first)
+    out = attach_scalars(grand, first)
     return out.select(
         F.col("active_accounts").cast("long"), F.col("total_events").cast("long"),
         (F.lit(100.0) * r / F.col("active_accounts")).alias("account_pct_at_80"),

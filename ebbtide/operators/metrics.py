@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import attach_scalars
 from ebbtide.operators.ranking import DEFAULT_ROWS_PER_BUCKET, kth_value, row_ranks, running_totals
 
 
@@ -73,7 +74,7 @@ def precision_recall_with_ties(df: DataFrame, score: str, label: str, frac: floa
     by = list(by)
     cum = _descending_cum(df, score, label, by, rows_per_bucket)
     totals = cum.groupBy(*by).agg(F.sum("p").alias("_P"), (F.sum("p") + F.sum("n")).alias("_rows"))
-    cum = (cum.join(totals, by) if by else cum.crossJoin(F.broadcast(totals)))
+    cum = (cum.join(totals, by) if by else attach_scalars(cum, totals))
     cum = cum.withColumn("_k", top_k_size(F.col("_rows"), frac)).withColumn("_w", F.col("p") + F.col("n")) \
         .withColumn("_w_cum", F.col("p_cum") + F.col("n_cum"))
     hit = cum.where(F.col("_w_cum") >= F.col("_k"))
@@ -99,7 +100,7 @@ def precision_recall_exact(df: DataFrame, score: str, label: str, key: str, frac
     ranked = row_ranks(df.select(*by, key, score, label), score, key, by=by, descending=True,
                        rows_per_bucket=rows_per_bucket)
     totals = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.col(label).cast("long")).alias("_P"))
-    j = ranked.join(totals, by) if by else ranked.crossJoin(F.broadcast(totals))
+    j = ranked.join(totals, by) if by else attach_scalars(ranked, totals)
     j = j.withColumn("_k", top_k_size(F.col("_rows"), frac))
     agg = j.groupBy(*by).agg(
         F.first("_k").alias("k"),
@@ -126,7 +127,7 @@ def top_fraction_threshold(df: DataFrame, score: str, frac: float,
                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One row: the ``ceil(n * frac)``-th highest score over ``df``."""
     n = df.agg(F.count(F.lit(1)).alias("n"))
-    vt = df.groupBy(score).agg(F.count(F.lit(1)).alias("_w")).crossJoin(F.broadcast(n))
+    vt = attach_scalars(df.groupBy(score).agg(F.count(F.lit(1)).alias("_w")), n)
     vt = vt.withColumn("_k", top_k_size(F.col("n"), frac)).drop("n")
     return kth_value(vt, score, "_w", "_k", descending=True, rows_per_bucket=rows_per_bucket)
 
@@ -134,13 +135,13 @@ def top_fraction_threshold(df: DataFrame, score: str, frac: float,
 def flag_top(scores: DataFrame, score: str, threshold: DataFrame) -> DataFrame:
     """Marks rows at or above a one-row threshold table (the outreach list)."""
     t = threshold.select(F.col(score).alias("_t"))
-    return scores.crossJoin(F.broadcast(t)).withColumn("flagged", (F.col(score) >= F.col("_t")).cast("int")).drop("_t")
+    return attach_scalars(scores, t).withColumn("flagged", (F.col(score) >= F.col("_t")).cast("int")).drop("_t")
 
 
 def lift_at(labelled: DataFrame, score: str, label: str, threshold: DataFrame) -> DataFrame:
     """Precision of the rows at or above the threshold divided by the base rate; null without positives."""
     t = threshold.select(F.col(score).alias("_t"))
-    j = labelled.crossJoin(F.broadcast(t))
+    j = attach_scalars(labelled, t)
     y = F.col(label).cast("double")
     sel = F.col(score) >= F.col("_t")
     agg = j.agg(F.avg(F.when(sel, y)).alias("_prec"), F.avg(y).alias("_base"), F.sum(y).alias("_P"))
@@ -155,7 +156,7 @@ def fold_summary(df: DataFrame, score: str, label: str, fold: str,
         F.lit(None).cast(df.schema[fold].dataType).alias(fold), "auc")
     both = per.select(fold, "auc").unionByName(pooled)
     std = per.agg(F.stddev_pop("auc").alias("fold_auc_std"))
-    return both.crossJoin(F.broadcast(std))
+    return attach_scalars(both, std)
 
 
 def label_summary(df: DataFrame, label: str = "CHURN") -> DataFrame:
@@ -181,13 +182,12 @@ def blend_search(df: DataFrame, a: str, b: str, label: str, steps: int = 20,
     which orders rows the same way; with integer-valued inputs the comparison
     is exact. The smallest weight with the highest AUC wins.
     """
-    grid = df.sparkSession.range(steps + 1).select(F.col("id").cast("int").alias("_i"))
-    rows = df.select(a, b, label).crossJoin(F.broadcast(grid))
+    rows = df.select(a, b, label).withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     rows = rows.withColumn("_blend", F.col("_i") * F.col(a) + (F.lit(steps) - F.col("_i")) * F.col(b))
     auc = roc_auc(rows, "_blend", label, by=["_i"], rows_per_bucket=rows_per_bucket)
     best = auc.agg(F.max("auc").alias("_best"))
-    first = auc.crossJoin(F.broadcast(best)).where(F.col("auc") == F.col("_best")).agg(F.min("_i").alias("_first"))
-    out = auc.crossJoin(F.broadcast(first))
+    first = attach_scalars(auc, best).where(F.col("auc") == F.col("_best")).agg(F.min("_i").alias("_first"))
+    out = attach_scalars(auc, first)
     return out.select(
         (F.col("_i") / F.lit(float(steps))).alias("weight"),
         "auc",

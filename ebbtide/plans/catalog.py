@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import audits, balances, features, scores, transactions
+from ebbtide.plans import audits, balances, features, profiling, scores, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -56,6 +56,11 @@ JOBS: dict[str, Callable] = {
     "pareto_concentration_curve": audits.pareto_concentration_curve,
     "pareto_breakpoint": audits.pareto_breakpoint,
     "profile_quantiles_approx": audits.profile_quantiles_approx,
+    "feature_profile_report": profiling.feature_profile_report,
+    "feature_sparsity": profiling.feature_sparsity,
+    "clipped_histograms": profiling.clipped_histograms,
+    "log_skew_comparison": profiling.log_skew_comparison,
+    "heavy_tail_flags": profiling.heavy_tail_flags,
 }
 
 

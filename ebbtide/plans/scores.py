@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import attach_scalars
 from ebbtide.config import DEFAULT, ChurnConfig
 from ebbtide.operators import metrics
 from ebbtide.operators import transactions as tx
@@ -76,7 +77,7 @@ def outreach_list_and_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = metrics.top_fraction_threshold(labelled, "score", DEFAULT.top_frac)
     lift = metrics.lift_at(labelled, "score", "CHURN", t)
     flagged = metrics.flag_top(scoring, "score", t)
-    return flagged.crossJoin(F.broadcast(lift)).select("ACCOUNT_ID", "score", "flagged", "lift")
+    return attach_scalars(flagged, lift).select("ACCOUNT_ID", "score", "flagged", "lift")
 
 
 def fold_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
