@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import audits, balances, features, profiling, scores, transactions
+from ebbtide.plans import audits, balances, features, profiling, sampling, scores, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -61,6 +61,11 @@ JOBS: dict[str, Callable] = {
     "clipped_histograms": profiling.clipped_histograms,
     "log_skew_comparison": profiling.log_skew_comparison,
     "heavy_tail_flags": profiling.heavy_tail_flags,
+    "stratified_folds": sampling.stratified_folds,
+    "class_weights": sampling.class_weights,
+    "undersample_negatives": sampling.undersample_negatives,
+    "explanation_sample": sampling.explanation_sample,
+    "region_target_encoding": sampling.region_target_encoding,
 }
 
 
