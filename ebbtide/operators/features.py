@@ -78,3 +78,25 @@ def base_features(trx: DataFrame, bal: DataFrame, kyc: DataFrame, cohort: DataFr
         else:
             cols.append(F.col(n))
     return j.select(*cols, *inter)
+
+
+# Eighteen activity and balance features for the cheaper experiments (tuning,
+# imbalance strategies); they need no register row.
+COMPACT_FEATURES = [
+    "trx_count_7d", "trx_count_30d", "trx_count_90d", "trx_amt_sum_30d", "trx_amt_sum_90d", "trx_amt_mean_90d",
+    "trx_count_3d", "days_since_last_trx", "unique_counterparties_30d", "unique_counterparties_90d",
+    "activity_decay_slope", "weeks_since_active", "bal_mean", "bal_last", "bal_slope", "zero_bal_days",
+    "trailing_zero_bal_days", "days_since_drain",
+]
+
+
+def compact_features(trx: DataFrame, bal: DataFrame, cohort: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
+    """``ACCOUNT_ID``, the cohort's other columns and the compact features (before imputation)."""
+    obs = tx.observed(trx, cfg)
+    sender = tx.sender_features(obs, cfg).withColumnRenamed(tx.SRC, KEY)
+    breadth = tx.counterparty_breadth(obs, cfg).withColumnRenamed(tx.SRC, KEY)
+    balance = balances.balance_features(balances.observed(bal, cfg), cfg)
+    j = cohort.join(sender, KEY, "left").join(breadth, KEY, "left").join(balance, KEY, "left")
+    extra = [c for c in cohort.columns if c != KEY]
+    cols = [F.coalesce(F.col(c), F.lit(-1)).alias(c) if c == "days_since_drain" else F.col(c) for c in COMPACT_FEATURES]
+    return j.select(KEY, *extra, *cols)

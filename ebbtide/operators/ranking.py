@@ -40,6 +40,10 @@ _KEY = "_bucket_key"
 def _bucketize(df: DataFrame, key_col: str, rows_per_bucket: int) -> DataFrame:
     """Adds ``_bucket``: an integer that never decreases as ``key_col`` grows."""
     key_type = df.schema[key_col].dataType.typeName()
+    if key_type in ("string", "binary", "boolean"):
+        # No order-preserving number exists for a string key. Such keys only
+        # break ties inside groups that are already small (feature names).
+        return df.withColumn(_BUCKET, F.lit(0))
     keyed = df.withColumn(_KEY, unix_key(F.col(key_col), key_type))
     probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
     row = keyed.agg(F.count(F.lit(1)).alias("n"),

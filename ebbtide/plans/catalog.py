@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import audits, balances, features, profiling, sampling, scores, transactions
+from ebbtide.plans import audits, balances, features, models, profiling, sampling, scores, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -66,6 +66,14 @@ JOBS: dict[str, Callable] = {
     "undersample_negatives": sampling.undersample_negatives,
     "explanation_sample": sampling.explanation_sample,
     "region_target_encoding": sampling.region_target_encoding,
+    "boosted_oof_primary": models.boosted_oof_primary,
+    "boosted_oof_secondary": models.boosted_oof_secondary,
+    "fold_average_scoring": models.fold_average_scoring,
+    "churn_scoring_run": models.churn_scoring_run,
+    "feature_importance": models.feature_importance,
+    "shapley_attributions": models.shapley_attributions,
+    "attribution_ranking": models.attribution_ranking,
+    "attribution_dependence": models.attribution_dependence,
 }
 
 
