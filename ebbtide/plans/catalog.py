@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from ebbtide.plans import audits, balances, features, models, profiling, sampling, scores, transactions
+from ebbtide.plans import audits, balances, experiments, features, models, profiling, sampling, scores, transactions
 
 HERE = os.path.dirname(__file__)
 
@@ -74,6 +74,12 @@ JOBS: dict[str, Callable] = {
     "shapley_attributions": models.shapley_attributions,
     "attribution_ranking": models.attribution_ranking,
     "attribution_dependence": models.attribution_dependence,
+    "cv_mean_fold_auc": experiments.cv_mean_fold_auc,
+    "hyperparameter_search": experiments.hyperparameter_search,
+    "tuning_gain_report": experiments.tuning_gain_report,
+    "tuning_variance_explained": experiments.tuning_variance_explained,
+    "imbalance_strategy_comparison": experiments.imbalance_strategy_comparison,
+    "smote_oversample": experiments.smote_oversample,
 }
 
 
