@@ -66,6 +66,4 @@ def attach_scalars(df, one_row):
     exactly one row; it is broadcast, so ``df`` is neither shuffled nor
     multiplied.
     """
-    from pyspark.sql import functions as F
-
     return df.crossJoin(F.broadcast(one_row))

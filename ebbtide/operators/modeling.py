@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -88,7 +89,6 @@ def resolve_model_dir(spark: SparkSession) -> str:
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder to store fitted models")
-        import tempfile
         base = tempfile.mkdtemp(prefix="ebbtide-")
     return os.path.join(base, "ebbtide-models")
 
@@ -104,7 +104,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for lineage checkpoints")
-    import tempfile
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="ebbtide-ckpt-"))
 
 

@@ -11,7 +11,9 @@ exactly without a model:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
@@ -118,7 +120,6 @@ def read_template(spark: SparkSession, path: str) -> DataFrame:
     raw = scan_parquet(spark, path).select("ACCOUNT_ID", F.col("_metadata.file_path").alias("_file"),
                                            F.col("_metadata.row_index").alias("_row"))
     files = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    from pyspark.sql import Window
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_off"))
     return raw.join(F.broadcast(offsets), "_file").select(
@@ -129,7 +130,6 @@ def finalize_scores_to_template(spark: SparkSession, data_dir: str) -> DataFrame
     """A 0.6 / 0.4 blend of the stand-in scores, clipped, rounded and laid out in template order."""
     s = standin_scores(table(spark, data_dir, "trx"), table(spark, data_dir, "test_ids"))
     s = s.select("ACCOUNT_ID", metrics.blend(F.col("score_recency"), F.col("score_volume"), 0.6).alias("blend"))
-    import os
     template = read_template(spark, os.path.join(data_dir, "sample_submission.parquet"))
     return metrics.finalize_scores(template, s, "blend").orderBy("position")
 
