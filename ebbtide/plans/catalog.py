@@ -74,6 +74,8 @@ JOBS: dict[str, Callable] = {
     "shapley_attributions": models.shapley_attributions,
     "attribution_ranking": models.attribution_ranking,
     "attribution_dependence": models.attribution_dependence,
+    "scoring_report": models.scoring_report,
+    "compact_feature_matrix": models.compact_feature_matrix,
     "cv_mean_fold_auc": experiments.cv_mean_fold_auc,
     "hyperparameter_search": experiments.hyperparameter_search,
     "tuning_gain_report": experiments.tuning_gain_report,

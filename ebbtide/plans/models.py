@@ -107,7 +107,7 @@ def blend_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled out-of-fold AUC per model and for the chosen blend."""
+    """Pooled out-of-fold AUC of each model and of the chosen blend, with the blend weight."""
     p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
     s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
     best = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select("weight", F.col("auc").alias("blend_auc"))
@@ -188,3 +188,8 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     top = attribution_ranking(spark, data_dir, 1).select("feature")
     return shapley_attributions(spark, data_dir).join(F.broadcast(top), "feature").select(
         "ACCOUNT_ID", "feature", "value", "contribution")
+
+
+def compact_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 compact features of the labelled accounts, imputed, with their 5 stratified folds."""
+    return compact_matrix(spark, data_dir, DEFAULT.folds)
