@@ -86,7 +86,7 @@ def _slope(p: dict[str, Column]) -> Column:
 
 
 def balance_features(obs: DataFrame, cfg: ChurnConfig = DEFAULT, blocks=None) -> DataFrame:
-    """All balance features (B1-B6, W3-W6) in one aggregate over the positioned days.
+    """All balance features in one aggregate over the positioned days.
 
     One row per account with any balance row before the cutoff.
     """

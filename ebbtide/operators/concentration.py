@@ -1,4 +1,4 @@
-"""Activity concentration: the Pareto curve of senders and its 80% breakpoint (D5, D6)."""
+"""Activity concentration: the Pareto curve of senders and its 80% breakpoint."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Out-of-fold target encoding of a category (M7).
+"""Out-of-fold target encoding of a category.
 
 For a row in fold ``f`` the code of its category is the mean label of the rows
 in the *other* folds with that category, or the mean label of the other folds

@@ -1,4 +1,4 @@
-"""Missing values: non-finite to null, missing flags, median and sentinel fills (M1-M6).
+"""Missing values: non-finite to null, missing flags, median and sentinel fills.
 
 The fitted state - one median per ratio-like feature - is computed on the
 training rows only and kept apart from the rows it is applied to, so scoring

@@ -1,4 +1,4 @@
-"""Features derived from several blocks, computed after they are joined (X1-X9).
+"""Features derived from several blocks, computed after they are joined.
 
 Nulls propagate, except where a count is read as zero with :func:`z`.
 Ratios divide with ``try_divide``, so a zero divisor gives null, not an error.

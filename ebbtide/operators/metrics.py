@@ -1,4 +1,4 @@
-"""Ranking metrics of churn scores, exact and grouped (E1-E8, O4, L11-L13).
+"""Ranking metrics of churn scores, exact and grouped.
 
 Every metric takes optional grouping columns ``by`` so folds, models, blend
 weights or regions are evaluated in one job. All of them reduce the rows to a

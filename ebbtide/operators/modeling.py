@@ -1,4 +1,4 @@
-"""Boosted-tree churn models under stratified cross-validation (L6-L10, H1).
+"""Boosted-tree churn models under stratified cross-validation.
 
 Models are MLlib ``GBTClassifier`` fits, each a distributed job over the
 feature table. Settings of a leaf-wise booster map onto MLlib as follows:

@@ -1,4 +1,4 @@
-"""Folds, class weights and exact-size samples (L1-L3, L5).
+"""Folds, class weights and exact-size samples.
 
 Randomness comes from a seeded 64-bit hash of the account id, so every draw is
 reproducible and independent of partitioning and file order. Exact sizes

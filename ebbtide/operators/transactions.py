@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
-from ebbtide.functions.columns import age_bucket, guarded, ratio
+from ebbtide.functions.columns import age_bucket, guarded
 from ebbtide.sources.observe import observed_transactions
 
 AGE = "days_ago"
@@ -205,7 +205,7 @@ def aggregate(obs: DataFrame, key: str, blocks: list[Block], keep: Column | None
 
 
 def window_stats(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
-    """Per sender with a transfer in the longest window: T1 columns."""
+    """Per sender with a transfer in the longest window: counts and amount statistics per look-back."""
     rows = obs.where(_age() <= max(cfg.windows))
     return aggregate(rows, SRC, [window_stats_block(cfg)])
 
@@ -310,7 +310,7 @@ def type_recency_by_side(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFram
 
 
 def sender_features(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
-    """The fused sender block of the feature table (T1-T5, T8 sent, T9-T15).
+    """The fused sender block of the feature table (all sender-side blocks).
 
     One pass over the observed log, grouped by sender.
     """
