@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators.encoding import FoldEncoding, fit_fold_encoding
+from ebbtide.operators.relational import union_all
 from ebbtide.operators.sampling import seeded_hash
 
 FEATURES_COL = "features"
@@ -195,20 +196,14 @@ def cross_val_predict(data: DataFrame, feature_cols: list[str], preset: Boosting
         s = score_with(fm, valid, category, "oof_score")
         parts.append(s.select(key, F.col(fold_col).cast("int").alias("fold"), F.col(label).cast("int").alias(label),
                               "oof_score", F.lit(fm.best_round).alias("best_round")))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    return CVResult(preset, oof, models)
+    return CVResult(preset, union_all(parts), models)
 
 
 def fold_average(models: list[FoldModel], df: DataFrame, category: str | None, key: str = "ACCOUNT_ID",
                  out: str = "score") -> DataFrame:
     """Mean positive probability over the fold models, each with its own encoding."""
     parts = [score_with(fm, df, category, "_p").select(key, "_p") for fm in models]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy(key).agg(F.avg("_p").alias(out))
+    return union_all(parts).groupBy(key).agg(F.avg("_p").alias(out))
 
 
 def save_model(spark: SparkSession, model: GBTClassificationModel) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
 from ebbtide.functions.columns import age_bucket, guarded
+from ebbtide.operators.relational import restrict_to_cohort
 from ebbtide.sources.observe import observed_transactions
 
 AGE = "days_ago"
@@ -244,8 +245,7 @@ def event_totals(obs: DataFrame, cohort: DataFrame, cfg: ChurnConfig = DEFAULT)
     """Rows per cohort sender in ages 0..90; the cohort is applied after aggregating."""
     rows = obs.where((_age() >= 0) & (_age() <= cfg.mix_days))
     totals = rows.groupBy(SRC).agg(F.count(F.lit(1)).alias("total_trx_90d"))
-    ids = cohort.select(F.col("ACCOUNT_ID").alias(SRC))
-    return totals.join(ids, SRC, "left_semi")
+    return restrict_to_cohort(totals, cohort, SRC)
 
 
 def counterparty_breadth(obs: DataFrame, cfg: ChurnConfig = DEFAULT, windows=None,
