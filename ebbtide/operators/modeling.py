@@ -143,8 +143,16 @@ class CVResult:
 
 
 def _split_for_stopping(train: DataFrame, key: str, preset: BoostingPreset) -> DataFrame:
+    """Marks a seeded ``validation_frac`` of the rows as the early-stopping set, never none.
+
+    On a very small training part the fraction can select no row; the row with
+    the smallest draw is then used, as MLlib cannot stop on an empty set.
+    """
     u = (F.pmod(seeded_hash(key, preset.seed + 7), F.lit(1_000_000)) / 1_000_000.0)
-    return train.withColumn("_is_valid", u < F.lit(preset.validation_frac))
+    t = train.withColumn("_u", u)
+    stats = t.agg(F.count_if(F.col("_u") < preset.validation_frac).alias("v"), F.min("_u").alias("umin")).first()
+    cond = F.col("_u") < F.lit(preset.validation_frac) if stats["v"] else F.col("_u") <= F.lit(stats["umin"])
+    return t.withColumn("_is_valid", cond).drop("_u")
 
 
 def fit_fold(data: DataFrame, fold: int, feature_cols: list[str], preset: BoostingPreset,
