@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
+from ebbtide.operators.relational import lookup
 
 
 def fold_stats(train: DataFrame, category: str, label: str, fold: str) -> DataFrame:
@@ -53,15 +54,14 @@ class FoldEncoding:
     fallback: float
 
     def transform(self, df: DataFrame, out: str) -> DataFrame:
-        j = df.join(F.broadcast(self.table), self.category, "left")
-        return j.withColumn(out, F.coalesce(F.col("_enc"), F.lit(self.fallback))).drop("_enc")
+        return lookup(df, self.table, self.category, "_enc", self.fallback, out)
 
 
 def fit_fold_encoding(train: DataFrame, category: str, label: str, fold: str, held_out: int) -> FoldEncoding:
     """Means per category over the rows outside fold ``held_out``.
 
-    The table has one row per category seen in training, a bounded domain, and
-    is broadcast when applied.
+    The table has one row per category seen in training; it is broadcast when
+    applied only if its row count passes the lookup's size check.
     """
     rest = train.where(F.col(fold) != held_out)
     table = rest.groupBy(category).agg(F.avg(F.col(label).cast("double")).alias("_enc"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
@@ -114,6 +114,54 @@ def precision_recall_exact(df: DataFrame, score: str, label: str, key: str, frac
     )
 
 
+def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int = 10,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Accounts, churners, churn rate and lift in each of ``groups`` equal score groups.
+
+    Rows are ordered by score descending, ties by ``key`` ascending, and cut
+    like SQL ``NTILE``: with ``n = q * groups + r`` rows the first ``r`` groups
+    hold ``q + 1`` rows and the rest ``q`` (fewer rows than groups give one
+    row per group). Group 1 holds the highest scores. ``lift`` is the group's
+    churn rate over the overall rate, ``cum_lift`` the same for groups 1..g,
+    and ``capture_rate`` the share of all churners in groups 1..g; all three
+    are null without churners. The rank is a bucketed global rank, and the
+    running sums run over the per-group table of at most ``groups`` rows.
+    """
+    ranked = row_ranks(df.select(key, score, label), score, key, descending=True,
+                       rows_per_bucket=rows_per_bucket)
+    y = F.col(label).cast("long")
+    totals = df.agg(F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_P"))
+    j = attach_scalars(ranked, totals)
+    q = F.floor(F.col("_n") / groups)
+    r = F.col("_n") - q * groups
+    big = r * (q + 1)
+    k = F.col("rank") - 1
+    grp = F.when(F.col("rank") <= big, F.floor(k / (q + 1)) + 1).otherwise(r + F.floor((k - big) / F.greatest(q, F.lit(1))) + 1)
+    per = j.groupBy(grp.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum(y).alias("churners"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+        F.first("_n").alias("_n"),
+        F.first("_P").alias("_P"),
+    )
+    upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = F.col("_P") / F.col("_n")
+    has_pos = F.col("_P") > 0
+    cum_acc = F.sum("accounts").over(upto)
+    cum_churn = F.sum("churners").over(upto)
+    return per.select(
+        "decile", "accounts", "churners",
+        (F.col("churners") / F.col("accounts")).alias("churn_rate"),
+        "min_score", "max_score",
+        F.when(has_pos, F.col("churners") / F.col("accounts") / base).alias("lift"),
+        cum_acc.alias("cum_accounts"),
+        cum_churn.alias("cum_churners"),
+        F.when(has_pos, cum_churn / cum_acc / base).alias("cum_lift"),
+        F.when(has_pos, cum_churn / F.col("_P")).alias("capture_rate"),
+    )
+
+
 def kth_largest(df: DataFrame, score: str, k: int | Column, by: Sequence[str] = (),
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The exact k-th largest value (repeats counted) per group."""

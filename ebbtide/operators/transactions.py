@@ -211,6 +211,27 @@ def window_stats(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
     return aggregate(rows, SRC, [window_stats_block(cfg)])
 
 
+def daily_rollup(obs: DataFrame) -> DataFrame:
+    """Per sender and day age: rows, non-null amounts, and amount sum, sum of squares and max.
+
+    These are the additive pieces of every look-back statistic: a window's row
+    and amount counts, sum and max are sums and maxima over its day ages, and
+    its sample standard deviation follows from count, sum and sum of squares.
+    Grouping by the same ``days_ago`` the window features use keeps those
+    recomputations exact. Partial aggregation collapses a hot sender's rows on
+    the map side, so the shuffle carries at most one row per sender, day and
+    input partition.
+    """
+    amt = F.col(AMT)
+    return obs.groupBy(SRC, AGE).agg(
+        F.count(F.lit(1)).alias("trx_rows"),
+        F.count(amt).alias("amt_count"),
+        F.sum(amt).alias("amt_sum"),
+        F.sum(amt * amt).alias("amt_sumsq"),
+        F.max(amt).alias("amt_max"),
+    )
+
+
 def recent_counts(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
     rows = obs.where(_age() <= max(cfg.recent_days))
     return aggregate(rows, SRC, [recent_counts_block(cfg)])

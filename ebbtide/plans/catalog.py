@@ -15,6 +15,7 @@ JOBS: dict[str, Callable] = {
     "observed_transactions": transactions.observed_transactions,
     "trx_window_stats": transactions.trx_window_stats,
     "trx_recent_counts": transactions.trx_recent_counts,
+    "daily_activity_rollup": transactions.daily_activity_rollup,
     "trx_recency": transactions.trx_recency,
     "trx_type_mix_90d": transactions.trx_type_mix_90d,
     "counterparty_breadth": transactions.counterparty_breadth,
@@ -75,6 +76,7 @@ JOBS: dict[str, Callable] = {
     "attribution_ranking": models.attribution_ranking,
     "attribution_dependence": models.attribution_dependence,
     "scoring_report": models.scoring_report,
+    "lift_by_decile": models.lift_by_decile,
     "compact_feature_matrix": models.compact_feature_matrix,
     "cv_mean_fold_auc": experiments.cv_mean_fold_auc,
     "hyperparameter_search": experiments.hyperparameter_search,

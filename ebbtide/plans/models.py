@@ -117,6 +117,20 @@ def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_scalars(attach_scalars(best, aucs[0]), aucs[1])
 
 
+def blended_oof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled out-of-fold scores of the two models, blended at the chosen weight."""
+    p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
+    s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
+    w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select(F.col("weight").alias("_w"))
+    j = attach_scalars(p.join(s, "ACCOUNT_ID"), w)
+    return j.select("ACCOUNT_ID", "CHURN", (F.col("_w") * F.col("a") + (1.0 - F.col("_w")) * F.col("b")).alias("blend"))
+
+
+def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift per decile of the blended out-of-fold scores: how deep outreach should go."""
+    return metrics.lift_by_group(blended_oof(spark, data_dir), "blend", "CHURN", "ACCOUNT_ID", groups=10)
+
+
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended fold-average scores of the scoring accounts (before clipping and layout)."""
     w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).first()["weight"]

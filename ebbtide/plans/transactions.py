@@ -23,6 +23,11 @@ def trx_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.window_stats(_obs(spark, data_dir, max(DEFAULT.windows)))
 
 
+def daily_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day age before the cutoff: the compact table every look-back window is rebuilt from."""
+    return tx.daily_rollup(_obs(spark, data_dir))
+
+
 def trx_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender: transfers in the last 1, 2, 3 and 5 full days."""
     return tx.recent_counts(_obs(spark, data_dir, max(DEFAULT.recent_days)))
