@@ -75,7 +75,11 @@ def compact_matrix(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
 def cv_run(spark: SparkSession, data_dir: str, preset: modeling.BoostingPreset) -> modeling.CVResult:
     def build():
         labelled, _ = full_matrix(spark, data_dir)
-        return modeling.cross_val_predict(labelled, model_features(), preset, DEFAULT.folds, category="REGION")
+        res = modeling.cross_val_predict(labelled, model_features(), preset, DEFAULT.folds, category="REGION")
+        # The scores are one row per labelled account, read by several reports;
+        # storing them once keeps the five model transforms out of every later plan.
+        res.oof = modeling.materialize(res.oof)
+        return res
     return _memo(spark, data_dir, f"cv_{preset.name}", build)
 
 
@@ -118,12 +122,15 @@ def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blended_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled out-of-fold scores of the two models, blended at the chosen weight."""
-    p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
-    s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
-    w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select(F.col("weight").alias("_w"))
-    j = attach_scalars(p.join(s, "ACCOUNT_ID"), w)
-    return j.select("ACCOUNT_ID", "CHURN", (F.col("_w") * F.col("a") + (1.0 - F.col("_w")) * F.col("b")).alias("blend"))
+    """Pooled out-of-fold scores of the two models, blended at the chosen weight (stored once per session)."""
+    def build():
+        p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
+        s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
+        w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select(F.col("weight").alias("_w"))
+        j = attach_scalars(p.join(s, "ACCOUNT_ID"), w)
+        blended = (F.col("_w") * F.col("a") + (1.0 - F.col("_w")) * F.col("b")).alias("blend")
+        return modeling.materialize(j.select("ACCOUNT_ID", "CHURN", blended))
+    return _memo(spark, data_dir, "blended_oof", build)
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
