@@ -77,6 +77,8 @@ JOBS: dict[str, Callable] = {
     "attribution_dependence": models.attribution_dependence,
     "scoring_report": models.scoring_report,
     "lift_by_decile": models.lift_by_decile,
+    "model_fold_auc": models.model_fold_auc,
+    "blended_oof_metrics": models.blended_oof_metrics,
     "compact_feature_matrix": models.compact_feature_matrix,
     "cv_mean_fold_auc": experiments.cv_mean_fold_auc,
     "hyperparameter_search": experiments.hyperparameter_search,

@@ -133,6 +133,25 @@ def blended_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     return _memo(spark, data_dir, "blended_oof", build)
 
 
+def model_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUC of each fold model of both boosted-tree models, one row per model and fold."""
+    parts = [cv_run(spark, data_dir, preset).oof.select(F.lit(preset.name).alias("model"), "fold", "CHURN", "oof_score")
+             for preset in (modeling.PRIMARY, modeling.SECONDARY)]
+    return metrics.roc_auc(parts[0].unionByName(parts[1]), "oof_score", "CHURN", by=["model", "fold"])
+
+
+def blended_oof_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: pooled out-of-fold AUC of each model and of the blend, with the blend's average
+    precision and its precision and recall over exactly the top tenth of accounts (ties by id)."""
+    b = blended_oof(spark, data_dir)
+    ap = metrics.average_precision(b, "blend", "CHURN").select(F.col("avg_precision").alias("blend_avg_precision"))
+    pr = metrics.precision_recall_exact(b, "blend", "CHURN", "ACCOUNT_ID", DEFAULT.top_frac).select(
+        F.col("precision_at_10").alias("blend_precision_at_10"), F.col("recall_at_10").alias("blend_recall_at_10"))
+    out = attach_scalars(attach_scalars(scoring_report(spark, data_dir), ap), pr)
+    return out.select("weight", "primary_auc", "secondary_auc", "blend_auc", "blend_avg_precision",
+                      "blend_precision_at_10", "blend_recall_at_10")
+
+
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and lift per decile of the blended out-of-fold scores: how deep outreach should go."""
     return metrics.lift_by_group(blended_oof(spark, data_dir), "blend", "CHURN", "ACCOUNT_ID", groups=10)
