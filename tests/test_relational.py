@@ -1,4 +1,8 @@
+import contextlib
 import datetime as dt
+import io
+
+import pytest
 
 from ebbtide.operators import relational as r
 
@@ -21,3 +25,24 @@ def test_relational_steps(spark):
     assert [x.k for x in r.top_n(df, "v", 2, "k").collect()] == [2, 3]
     assert r.best_row(df, "v", "k").first().k == 2
     assert r.union_all([df, df]).count() == 6
+
+
+def _plan_text(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("limit,broadcast", [(2, False), (10, True)])
+def test_lookup_broadcasts_only_under_the_row_limit(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(r, "BROADCAST_ROWS", limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "k long, t string")
+        m = spark.createDataFrame([("a", 0.1), ("b", 0.2), ("c", 0.3)], "t string, enc double")
+        out = r.lookup(df, m, "t", "enc", -1.0)
+        assert ("BroadcastHashJoin" in _plan_text(out)) == broadcast
+        assert {x.k: x.enc for x in out.collect()} == {1: 0.1, 2: 0.2, 3: -1.0, 4: -1.0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
