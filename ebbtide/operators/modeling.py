@@ -12,6 +12,11 @@ validation set (``validationIndicatorCol``), so a fold model never sees the
 labels of the rows it scores. MLlib stops when the validation loss improves by
 less than ``validationTol``; it keeps the trees up to the best validation
 round, which is reported as ``best_round``.
+
+The rule needs a stopping set large enough for its loss to level off. With a
+handful of stopping rows (a few dozen labelled accounts in all), a deep tree
+can keep shrinking their loss every round, so the fit runs to ``max_iter``;
+the scores stay valid, but the fit takes as long as the round limit allows.
 """
 
 from __future__ import annotations
