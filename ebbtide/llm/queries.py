@@ -7,11 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.llm.exact_search import top_products
 from ebbtide.llm.packing import pack, token_pieces
 from ebbtide.llm.piece_codec import decode_pieces, encode_pieces
+from ebbtide.llm.secret_scan import find_secrets
+from ebbtide.llm.sharding import shard_by_bytes
+from ebbtide.llm.tree_search import nearest_neighbours
+from ebbtide.llm.vectors import usable
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +44,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 2048, as few as best-fit packing finds."""
     capacity = 2048
     return pack(token_pieces(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), capacity), capacity)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many secrets of each form it holds and where every secret lies, for review and masking."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, listed(F.col("spans")).alias("spans"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes, for readers that take one shard each."""
+    dealt = shard_by_bytes(_table(spark, data_dir, "documents"), shards=24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 10 best matches of every hundredth vector on a fixed-point scale, the reference for approximate searches."""
+    scaled = F.transform("embedding", lambda x: F.floor(x * 1024))
+    vectors = usable(_table(spark, data_dir, "embeddings")).withColumn("embedding", scaled)
+    return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest neighbours of every twentieth vector, found without comparing all pairs."""
+    vectors = usable(_table(spark, data_dir, "embeddings")).filter(F.exists("embedding", lambda x: x != 0))
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
