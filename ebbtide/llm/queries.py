@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.exact_search import top_products
+from ebbtide.llm.language_id import fit_languages, fold, identify_languages
+from ebbtide.llm.line_dedup import drop_repeated_lines
 from ebbtide.llm.packing import pack, token_pieces
 from ebbtide.llm.piece_codec import decode_pieces, encode_pieces
 from ebbtide.llm.secret_scan import find_secrets
 from ebbtide.llm.sharding import shard_by_bytes
 from ebbtide.llm.tree_search import nearest_neighbours
+from ebbtide.llm.url_templates import Rule, judge_urls
 from ebbtide.llm.vectors import usable
 
+URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"), Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -76,3 +81,20 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 20 nearest neighbours of every twentieth vector, found without comparing all pairs."""
     vectors = usable(_table(spark, data_dir, "embeddings")).filter(F.exists("embedding", lambda x: x != 0))
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page again: by rule where one fits its url, else by what is known of similar urls."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents have, and how many lines went."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter is held out from learning to measure accuracy."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id") == 2)
+    model = fit_languages(docs.filter(~F.col("held_out")), _tokenizer("piece_bpe_32k.model"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
