@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm.exact_search import top_products
 from ebbtide.llm.language_id import fit_languages, fold, identify_languages
 from ebbtide.llm.line_dedup import drop_repeated_lines
+from ebbtide.llm.ngram_join import link_near_copies
 from ebbtide.llm.packing import pack, token_pieces
 from ebbtide.llm.piece_codec import decode_pieces, encode_pieces
 from ebbtide.llm.secret_scan import find_secrets
@@ -98,3 +99,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id") == 2)
     model = fit_languages(docs.filter(~F.col("held_out")), _tokenizer("piece_bpe_32k.model"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are the same text but for small edits, to keep one of each."""
+    return link_near_copies(_table(spark, data_dir, "documents"), words=4, percent=85)
