@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.llm.storage import unused_name
 from ebbtide.llm.textblocks import blocks, span_hashes
 
 DOCS_PER_LANGUAGE = 300
@@ -183,7 +184,8 @@ def identify_languages(docs: DataFrame, model: PieceLanguages) -> DataFrame:
             out.append(pd.DataFrame({"lang_pred": names, "score": np.where(letters, 1 / chances.sum(axis=1), 0.0)}))
         return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return docs.withColumn("found", predict("text")).select("*", "found.*").drop("found")
+    found = unused_name(docs, "found")
+    return docs.withColumn(found, predict("text")).select("*", f"{found}.*").drop(found)
 
 
 def fold(doc_id: str, folds: int = 4) -> Column:

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from ebbtide.llm.storage import unused_name
 from ebbtide.llm.textblocks import blocks, mix, span_hashes
 
 LINES = 3
@@ -98,7 +100,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = docs.select("doc_id", "text").mapInArrow(_list_windows, f"doc_id {dict(docs.dtypes)['doc_id']}, window long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     later = windows.join(first, "window").filter(F.col("doc_id") > F.col("first"))
-    known = later.groupBy("doc_id").agg(F.collect_set("window").alias("known_windows"))
+    extra = unused_name(docs, "known_windows")
+    known = later.groupBy("doc_id").agg(F.collect_set("window").alias(extra))
     columns, text = docs.columns, docs.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,5 +115,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                 arrays[text] = cleaned
                 yield pa.record_batch(arrays, names=[*columns, "lines_removed"])
 
-    schema = docs.schema.add("lines_removed", "long")
-    return docs.join(known, "doc_id", "left").select(*columns, "known_windows").mapInArrow(remove, schema)
+    schema = StructType([*docs.schema.fields, StructField("lines_removed", LongType())])
+    return docs.join(known, "doc_id", "left").select(*columns, extra).mapInArrow(remove, schema)
