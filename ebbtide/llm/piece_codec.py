@@ -91,8 +91,9 @@ class PieceCodec:
         norm.precompiled_charsmap = b""
         library = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.replace("▁", " ").encode()) for p in spec.pieces], np.int64)
-        # The library puts a space before each text, which here is the unit's own first one.
-        self.units = UnitEncoder(lambda texts: library.encode([x[1:] for x in texts], num_threads=1), self.sizes)
+        space = [library.piece_to_id("▁")]
+        # The library puts a space before each text but an empty one, which here is the unit's own first one.
+        self.units = UnitEncoder(lambda texts: [ids or space for ids in library.encode([x[1:] for x in texts], num_threads=1)], self.sizes)
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The text as the model sees it, and the original byte behind each of its bytes and its end.
