@@ -3,12 +3,19 @@ stays inside whole-stage code generation and never crosses into Python."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
 
 
+def wall_clock(at: dt.datetime) -> Column:
+    """A timestamp literal without time zone, so comparisons mean the same in every session."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_age(ts: Column, cfg: ChurnConfig = DEFAULT) -> Column:
     """Whole days, floored, from an event back to the age anchor.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
+from ebbtide.functions.columns import wall_clock
 
 TRX_COLS = ["TRX_DATETIME", "SRC_ACCOUNT", "DST_ACCOUNT", "TRX_AMT", "TRX_TYPE"]
 
@@ -15,7 +16,7 @@ def transaction_type_audit(trx: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFr
     known = F.col("TRX_TYPE").isin(*cfg.trx_types)
     return trx.groupBy("TRX_TYPE").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("TRX_DATETIME") >= F.lit(cfg.cutoff_ts)).alias("rows_after_cutoff"),
+        F.count_if(F.col("TRX_DATETIME") >= wall_clock(cfg.cutoff_ts)).alias("rows_after_cutoff"),
         F.count_if(F.col("TRX_AMT").isNull()).alias("null_amount"),
         F.count_if(F.col("TRX_AMT") < 0).alias("negative_amount"),
         F.count_if(F.col("DST_ACCOUNT").isNull()).alias("null_receiver"),
@@ -39,7 +40,7 @@ def _keys(df: DataFrame, col: str, name: str) -> DataFrame:
 def input_coverage(trx: DataFrame, balances: DataFrame, kyc: DataFrame, labels: DataFrame,
                    test_ids: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
     """For the labelled and the scoring cohort: accounts with sent, received, balance and register rows."""
-    obs = trx.where(F.col("TRX_DATETIME") < F.lit(cfg.cutoff_ts))
+    obs = trx.where(F.col("TRX_DATETIME") < wall_clock(cfg.cutoff_ts))
     sent = _keys(obs, "SRC_ACCOUNT", "_sent")
     recv = _keys(obs, "DST_ACCOUNT", "_recv")
     bal = _keys(balances.where(F.col("DATE") < F.lit(cfg.cutoff)), "ACCOUNT_ID", "_bal")

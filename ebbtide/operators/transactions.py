@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
-from ebbtide.functions.columns import age_bucket, guarded
+from ebbtide.functions.columns import age_bucket, guarded, wall_clock
 from ebbtide.operators.relational import restrict_to_cohort
 from ebbtide.sources.observe import observed_transactions
 
@@ -34,7 +34,7 @@ def observed(trx: DataFrame, cfg: ChurnConfig = DEFAULT, lookback_days: int | No
     as a time-range predicate on the stored column that the scan pushes down.
     """
     if lookback_days is not None:
-        trx = trx.where(F.col("TRX_DATETIME") > F.lit(cfg.lookback_start(lookback_days)))
+        trx = trx.where(F.col("TRX_DATETIME") > wall_clock(cfg.lookback_start(lookback_days)))
     return observed_transactions(trx, cfg)
 
 

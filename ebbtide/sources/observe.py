@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT, ChurnConfig
-from ebbtide.functions.columns import day_age
+from ebbtide.functions.columns import day_age, wall_clock
 
 
 def parse_time(df: DataFrame, col: str, as_date: bool = False) -> DataFrame:
@@ -22,7 +22,7 @@ def observe_before(df: DataFrame, col: str, cfg: ChurnConfig = DEFAULT) -> DataF
     Parquet scan as a pushed filter.
     """
     field = df.schema[col].dataType.typeName()
-    bound = F.lit(cfg.cutoff) if field == "date" else F.lit(cfg.cutoff_ts)
+    bound = F.lit(cfg.cutoff) if field == "date" else wall_clock(cfg.cutoff_ts)
     return df.where(F.col(col) < bound)
 
 
