@@ -6,8 +6,7 @@ from ebbtide.functions.columns import (
     guarded,
     is_finite,
     ratio,
-    unix_key,
     z,
 )
 
-__all__ = ["age_bucket", "day_age", "guarded", "is_finite", "ratio", "unix_key", "z"]
+__all__ = ["age_bucket", "day_age", "guarded", "is_finite", "ratio", "z"]

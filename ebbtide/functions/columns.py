@@ -57,15 +57,6 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def unix_key(c: Column, type_name: str) -> Column:
-    """An order-preserving double for a numeric, date or timestamp column."""
-    if type_name == "date":
-        return F.unix_date(c).cast("double")
-    if type_name in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
-
-
 def attach_scalars(df, one_row):
     """Adds the columns of a one-row table (a global aggregate) to every row of ``df``.
 

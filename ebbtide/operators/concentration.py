@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
-from ebbtide.operators.ranking import DEFAULT_ROWS_PER_BUCKET, row_ranks, running_totals
+from ebbtide.operators.ranking import row_ranks, running_totals
 
 
-def pareto_curve(totals: DataFrame, key: str, total: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def pareto_curve(totals: DataFrame, key: str, total: str) -> DataFrame:
     """Accounts by falling total (ties by key) with cumulative % of events and of accounts.
 
     The running event sum of a row is the sum over all larger totals plus its
@@ -18,10 +17,10 @@ def pareto_curve(totals: DataFrame, key: str, total: str,
     ordered running sum.
     """
     active = totals.where(F.col(total) > 0)
-    ranked = row_ranks(active.select(key, total), total, key, descending=True, rows_per_bucket=rows_per_bucket,
+    ranked = row_ranks(active.select(key, total), total, key, descending=True,
                        name="rank")
     vt = active.groupBy(total).agg(F.count(F.lit(1)).alias("_c"), F.sum(total).alias("_s"))
-    cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True, rows_per_bucket=rows_per_bucket)
+    cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True)
     cum = cum.select(total, (F.col("_c_cum") - F.col("_c")).alias("_cb"), (F.col("_s_cum") - F.col("_s")).alias("_sb"))
     grand = active.agg(F.count(F.lit(1)).alias("_n"), F.sum(total).alias("_T"))
     j = attach_scalars(ranked.join(cum, total), grand)
@@ -33,8 +32,7 @@ def pareto_curve(totals: DataFrame, key: str, total: str,
     )
 
 
-def pareto_breakpoint(totals: DataFrame, total: str, share_pct: int = 80,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def pareto_breakpoint(totals: DataFrame, total: str, share_pct: int = 80) -> DataFrame:
     """Smallest % of active accounts whose largest totals carry ``share_pct``% of all events.
 
     Exact in integers: the first rank ``r`` with ``100 * cum(r) >= share * T``.
@@ -43,7 +41,7 @@ def pareto_breakpoint(totals: DataFrame, total: str, share_pct: int = 80,
     """
     active = totals.where(F.col(total) > 0)
     vt = active.groupBy(total).agg(F.count(F.lit(1)).alias("_c"), F.sum(total).alias("_s"))
-    cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True, rows_per_bucket=rows_per_bucket)
+    cum = running_totals(vt, [], [total], ["_c", "_s"], descending=True)
     grand = active.agg(F.count(F.lit(1)).alias("active_accounts"), F.sum(total).alias("total_events"))
     j = attach_scalars(cum, grand)
     target = F.lit(share_pct) * F.col("total_events")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
-from ebbtide.operators.ranking import DEFAULT_ROWS_PER_BUCKET, kth_value, row_ranks, running_totals
+from ebbtide.operators.ranking import kth_value, row_ranks, running_totals
 
 
 def score_table(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -24,20 +24,19 @@ def score_table(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     return df.groupBy(*by, score).agg(F.sum(y).alias("p"), F.sum(1 - y).alias("n"))
 
 
-def _descending_cum(df: DataFrame, score: str, label: str, by: Sequence[str], rows_per_bucket: int) -> DataFrame:
+def _descending_cum(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     vt = score_table(df, score, label, by)
-    return running_totals(vt, by, [score], ["p", "n"], descending=True, rows_per_bucket=rows_per_bucket)
+    return running_totals(vt, by, [score], ["p", "n"], descending=True)
 
 
-def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
-            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC per group; a tie between a positive and a negative earns half.
 
     ``sum over scores of n * (positives scored higher + p / 2) / (P * N)``.
     Null when a group lacks either class.
     """
     by = list(by)
-    cum = _descending_cum(df, score, label, by, rows_per_bucket)
+    cum = _descending_cum(df, score, label, by)
     above = F.col("p_cum") - F.col("p")
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("n") * (above + F.col("p") / 2.0)).alias("_u"),
@@ -46,14 +45,13 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
     return agg.select(*by, auc.alias("auc"))
 
 
-def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Step-wise average precision: ``sum of precision at each distinct score x recall gain``.
 
     Null when a group has no positive.
     """
     by = list(by)
-    cum = _descending_cum(df, score, label, by, rows_per_bucket)
+    cum = _descending_cum(df, score, label, by)
     prec = F.col("p_cum") / (F.col("p_cum") + F.col("n_cum"))
     agg = cum.groupBy(*by).agg(F.sum(prec * F.col("p")).alias("_s"), F.sum("p").alias("_P"))
     return agg.select(*by, F.when(F.col("_P") > 0, F.col("_s") / F.col("_P")).alias("avg_precision"))
@@ -64,15 +62,14 @@ def top_k_size(n: Column, frac: float) -> Column:
 
 
 def precision_recall_with_ties(df: DataFrame, score: str, label: str, frac: float = 0.10,
-                               by: Sequence[str] = (),
-                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                               by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall over every row scoring at least the k-th highest score.
 
     ``k = ceil(n * frac)`` counting repeats; ties at the threshold are all
     selected, so ``selected`` can exceed ``k``. Recall divides by ``max(P, 1)``.
     """
     by = list(by)
-    cum = _descending_cum(df, score, label, by, rows_per_bucket)
+    cum = _descending_cum(df, score, label, by)
     totals = cum.groupBy(*by).agg(F.sum("p").alias("_P"), (F.sum("p") + F.sum("n")).alias("_rows"))
     cum = (cum.join(totals, by) if by else attach_scalars(cum, totals))
     cum = cum.withColumn("_k", top_k_size(F.col("_rows"), frac)).withColumn("_w", F.col("p") + F.col("n")) \
@@ -90,15 +87,13 @@ def precision_recall_with_ties(df: DataFrame, score: str, label: str, frac: floa
 
 
 def precision_recall_exact(df: DataFrame, score: str, label: str, key: str, frac: float = 0.10,
-                           by: Sequence[str] = (),
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                           by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall over exactly the first ``k = ceil(n * frac)`` rows.
 
     Rows are ordered by score descending, ties broken by ``key`` ascending.
     """
     by = list(by)
-    ranked = row_ranks(df.select(*by, key, score, label), score, key, by=by, descending=True,
-                       rows_per_bucket=rows_per_bucket)
+    ranked = row_ranks(df.select(*by, key, score, label), score, key, by=by, descending=True)
     totals = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.col(label).cast("long")).alias("_P"))
     j = ranked.join(totals, by) if by else attach_scalars(ranked, totals)
     j = j.withColumn("_k", top_k_size(F.col("_rows"), frac))
@@ -114,8 +109,7 @@ def precision_recall_exact(df: DataFrame, score: str, label: str, key: str, frac
     )
 
 
-def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int = 10,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int = 10) -> DataFrame:
     """Accounts, churners, churn rate and lift in each of ``groups`` equal score groups.
 
     Rows are ordered by score descending, ties by ``key`` ascending, and cut
@@ -124,11 +118,10 @@ def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int =
     row per group). Group 1 holds the highest scores. ``lift`` is the group's
     churn rate over the overall rate, ``cum_lift`` the same for groups 1..g,
     and ``capture_rate`` the share of all churners in groups 1..g; all three
-    are null without churners. The rank is a bucketed global rank, and the
+    are null without churners. The rank is a distributed global rank, and the
     running sums run over the per-group table of at most ``groups`` rows.
     """
-    ranked = row_ranks(df.select(key, score, label), score, key, descending=True,
-                       rows_per_bucket=rows_per_bucket)
+    ranked = row_ranks(df.select(key, score, label), score, key, descending=True)
     y = F.col(label).cast("long")
     totals = df.agg(F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_P"))
     j = attach_scalars(ranked, totals)
@@ -162,22 +155,20 @@ def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int =
     )
 
 
-def kth_largest(df: DataFrame, score: str, k: int | Column, by: Sequence[str] = (),
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def kth_largest(df: DataFrame, score: str, k: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """The exact k-th largest value (repeats counted) per group."""
     by = list(by)
     vt = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_w"))
     vt = vt.withColumn("_k", k if isinstance(k, Column) else F.lit(int(k)))
-    return kth_value(vt, score, "_w", "_k", by=by, descending=True, rows_per_bucket=rows_per_bucket)
+    return kth_value(vt, score, "_w", "_k", by=by, descending=True)
 
 
-def top_fraction_threshold(df: DataFrame, score: str, frac: float,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def top_fraction_threshold(df: DataFrame, score: str, frac: float) -> DataFrame:
     """One row: the ``ceil(n * frac)``-th highest score over ``df``."""
     n = df.agg(F.count(F.lit(1)).alias("n"))
     vt = attach_scalars(df.groupBy(score).agg(F.count(F.lit(1)).alias("_w")), n)
     vt = vt.withColumn("_k", top_k_size(F.col("n"), frac)).drop("n")
-    return kth_value(vt, score, "_w", "_k", descending=True, rows_per_bucket=rows_per_bucket)
+    return kth_value(vt, score, "_w", "_k", descending=True)
 
 
 def flag_top(scores: DataFrame, score: str, threshold: DataFrame) -> DataFrame:
@@ -196,11 +187,10 @@ def lift_at(labelled: DataFrame, score: str, label: str, threshold: DataFrame) -
     return agg.select(F.when(F.col("_P") > 0, F.col("_prec") / F.col("_base")).alias("lift"))
 
 
-def fold_summary(df: DataFrame, score: str, label: str, fold: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def fold_summary(df: DataFrame, score: str, label: str, fold: str) -> DataFrame:
     """AUC per fold, a pooled row with ``fold`` null, and the population std of fold AUCs."""
-    per = roc_auc(df, score, label, by=[fold], rows_per_bucket=rows_per_bucket)
-    pooled = roc_auc(df, score, label, rows_per_bucket=rows_per_bucket).select(
+    per = roc_auc(df, score, label, by=[fold])
+    pooled = roc_auc(df, score, label).select(
         F.lit(None).cast(df.schema[fold].dataType).alias(fold), "auc")
     both = per.select(fold, "auc").unionByName(pooled)
     std = per.agg(F.stddev_pop("auc").alias("fold_auc_std"))
@@ -222,8 +212,7 @@ def score_summary(df: DataFrame, score: str) -> DataFrame:
     )
 
 
-def blend_search(df: DataFrame, a: str, b: str, label: str, steps: int = 20,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def blend_search(df: DataFrame, a: str, b: str, label: str, steps: int = 20) -> DataFrame:
     """AUC of ``w a + (1 - w) b`` for ``w = i / steps``, i = 0..steps; the best weight flagged.
 
     Each weight ranks rows by ``i a + (steps - i) b``, the blend times ``steps``,
@@ -232,7 +221,7 @@ def blend_search(df: DataFrame, a: str, b: str, label: str, steps: int = 20,
     """
     rows = df.select(a, b, label).withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     rows = rows.withColumn("_blend", F.col("_i") * F.col(a) + (F.lit(steps) - F.col("_i")) * F.col(b))
-    auc = roc_auc(rows, "_blend", label, by=["_i"], rows_per_bucket=rows_per_bucket)
+    auc = roc_auc(rows, "_blend", label, by=["_i"])
     best = auc.agg(F.max("auc").alias("_best"))
     first = attach_scalars(auc, best).where(F.col("auc") == F.col("_best")).agg(F.min("_i").alias("_first"))
     out = attach_scalars(auc, first)

@@ -22,8 +22,6 @@ the scores stay valid, but the fit takes as long as the round limit allows.
 from __future__ import annotations
 
 import math
-import os
-import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -37,6 +35,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators.encoding import FoldEncoding, fit_fold_encoding
 from ebbtide.operators.relational import union_all
 from ebbtide.operators.sampling import seeded_hash
+from ebbtide.sources.storage import shared_folder
 
 FEATURES_COL = "features"
 
@@ -88,37 +87,6 @@ PRIMARY = BoostingPreset("primary", max_iter=6000, step_size=0.02, max_depth=Boo
 SECONDARY = BoostingPreset("secondary", max_iter=4000, step_size=0.03, max_depth=8, reg_lambda=3.0, patience=100)
 
 
-def resolve_model_dir(spark: SparkSession) -> str:
-    """A folder for fitted models under the cluster's shared checkpoint folder."""
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder to store fitted models")
-        base = tempfile.mkdtemp(prefix="ebbtide-")
-    return os.path.join(base, "ebbtide-models")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Uses ``spark.checkpoint.dir`` when set; a local session without one gets a temporary folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for lineage checkpoints")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ebbtide-ckpt-"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cuts the lineage with a reliable checkpoint, so many fits read one stored table."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def assemble(df: DataFrame, cols: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=FEATURES_COL, handleInvalid="keep").transform(df)
 
@@ -220,7 +188,7 @@ def fold_average(models: list[FoldModel], df: DataFrame, category: str | None, k
 
 
 def save_model(spark: SparkSession, model: GBTClassificationModel) -> str:
-    path = os.path.join(resolve_model_dir(spark), uuid.uuid4().hex)
+    path = f"{shared_folder(spark)}/ebbtide-models/{uuid.uuid4().hex}"
     model.write().overwrite().save(path)
     return path
 

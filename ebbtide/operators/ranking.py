@@ -1,62 +1,39 @@
 """Global ranks, running totals and order statistics without a one-task window.
 
 A window with no ``partitionBy`` runs in a single task, which does not survive
-a large table. Every global ordering in ebbtide goes through the helpers here
-instead:
-
-1. Aggregate to one row per distinct sort value first (so ties, and any hot
-   value, collapse into one row with counts).
-2. Cut the sort key into ordered buckets at approximate quantiles, computed in
-   the same pass that counts the rows. Equal values always share a bucket, and
-   the bucket count grows with the data, so each bucket stays bounded.
-3. Total each bucket (a table of at most ``groups x buckets`` rows), turn the
-   totals into offsets with a small window, and run the real window inside
-   each ``(group, bucket)`` partition, adding the offset.
-
-Row-level ranks with a tie-breaker repeat the same idea a second time inside
-each sort value, bucketing on the tie-breaker, so a value shared by a third of
-all rows is still split across many tasks.
+a large table. The helpers here sort the table into ranges instead, one per
+task, on the group, the value and the tie-breaker together, so a value that a
+third of the rows share is split like any other. The ranges are stored once.
+Each range is then numbered on its own, and the totals of the ranges before it
+(a table with a row per group and range) are added.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import unix_key
-
-# Rows per window partition that a bucket aims at.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Resolution of the quantile sketch that places bucket boundaries.
-QUANTILE_GRID = 1024
-_BUCKET = "_bucket"
-_KEY = "_bucket_key"
-
-
-def _bucketize(df: DataFrame, key_col: str, rows_per_bucket: int) -> DataFrame:
-    """Adds ``_bucket``: an integer that never decreases as ``key_col`` grows."""
-    key_type = df.schema[key_col].dataType.typeName()
-    if key_type in ("string", "binary", "boolean"):
-        # No order-preserving number exists for a string key. Such keys only
-        # break ties inside groups that are already small (feature names).
-        return df.withColumn(_BUCKET, F.lit(0))
-    keyed = df.withColumn(_KEY, unix_key(F.col(key_col), key_type))
-    probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    row = keyed.agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx(_KEY, probs, 10_000).alias("q")).first()
-    n = row["n"] or 0
-    buckets = min(QUANTILE_GRID, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets <= 1 or row["q"] is None:
-        return keyed.drop(_KEY).withColumn(_BUCKET, F.lit(0))
-    step = QUANTILE_GRID / buckets
-    picks = sorted({row["q"][min(len(row["q"]) - 1, int(round(i * step)) - 1)] for i in range(1, buckets)})
-    splits = [-float("inf")] + [float(v) for v in picks] + [float("inf")]
-    out = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep").transform(keyed)
-    return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(_KEY)
+from ebbtide.sources.storage import stored
+
+_RANGE = "_range"
+
+
+def _running(df: DataFrame, by: Sequence[str], order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
+    """Adds to each row the sums, named by the keys, over all rows of its group up to it in ``order``."""
+    by = list(by)
+    ranged = stored(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+    earlier = Window.partitionBy(*(by or [F.lit(0)])).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, _RANGE).agg(*(x.alias(f"_{name}") for name, x in sums.items()))
+    before = totals.select(*(F.col(c).alias(f"_by{i}") for i, c in enumerate([*by, _RANGE])), *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums))
+    # A null group is a group of its own.
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate([*by, _RANGE])))
+    upto = Window.partitionBy(*by, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = ranged.select("*", *(x.over(upto).alias(name) for name, x in sums.items()))
+    added = (F.coalesce(F.col(f"_{name}"), F.lit(0)) + F.col(name) for name in sums)
+    return inside.join(before, same).select(*df.columns, *(x.alias(name) for name, x in zip(sums, added, strict=True)))
 
 
 def running_totals(
@@ -65,106 +42,40 @@ def running_totals(
     order: Sequence[str],
     sums: Sequence[str],
     descending: bool = False,
-    bucketed: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     suffix: str = "_cum",
 ) -> DataFrame:
     """Adds an inclusive running total ``<s><suffix>`` of each column in ``sums``.
 
     ``vt`` must hold one row per ``by + order`` combination (aggregate first).
-    Rows are ordered by ``order`` (all descending or all ascending) within each
-    ``by`` group. With ``bucketed`` the window is split at quantiles of the
-    first order column; without it the window is partitioned by ``by`` alone,
-    which suits groups of bounded size such as the days of one account.
+    Rows are ordered by ``order``, all descending or all ascending, within each
+    ``by`` group; nulls count as the smallest value.
     """
-    by = list(by)
-    order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    frame = (Window.unboundedPreceding, Window.currentRow)
-    if not bucketed:
-        w = Window.partitionBy(*by).orderBy(*order_cols).rowsBetween(*frame) if by else \
-            Window.orderBy(*order_cols).rowsBetween(*frame)
-        return vt.select("*", *[F.sum(s).over(w).alias(s + suffix) for s in sums])
-
-    b = _bucketize(vt, order[0], rows_per_bucket)
-    totals = b.groupBy(*by, _BUCKET).agg(*[F.sum(s).alias(s) for s in sums])
-    bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    # The offsets table has at most groups x buckets rows.
-    wt = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(bucket_order)
-    offsets = totals.select(
-        *by, _BUCKET,
-        *[(F.sum(s).over(wt.rowsBetween(*frame)) - F.col(s)).alias("_off_" + s) for s in sums],
-    )
-    joined = b.join(offsets, on=by + [_BUCKET], how="inner")
-    w = Window.partitionBy(*by, _BUCKET).orderBy(*order_cols).rowsBetween(*frame)
-    return joined.select(
-        *[c for c in b.columns if c != _BUCKET],
-        *[(F.sum(s).over(w) + F.col("_off_" + s)).alias(s + suffix) for s in sums],
-    )
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    return _running(vt, by, keys, {s + suffix: F.sum(s) for s in sums})
 
 
-def row_ranks(
-    df: DataFrame,
-    order: str,
-    tiebreak: str,
-    by: Sequence[str] = (),
-    descending: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    name: str = "rank",
-) -> DataFrame:
+def row_ranks(df: DataFrame, order: str, tiebreak: str, by: Sequence[str] = (), descending: bool = False, name: str = "rank") -> DataFrame:
     """Adds a 1-based row rank by ``order`` (asc or desc), ties by ``tiebreak`` ascending.
 
-    ``tiebreak`` must be unique within each ``by`` group. The rank is the number
-    of rows before the row's value plus its place among rows sharing the value;
-    both parts come from bucketed running totals, so neither a long group nor a
-    hot value lands in one task.
+    ``tiebreak`` must be unique within each ``by`` group. Nulls count as the smallest value.
     """
-    by = list(by)
-    counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("_n"))
-    before = running_totals(counts, by, [order], ["_n"], descending=descending,
-                            rows_per_bucket=rows_per_bucket)
-    before = before.select(*by, order, (F.col("_n_cum") - F.col("_n")).alias("_before"))
-    within = running_totals(df.withColumn("_one", F.lit(1)), by + [order], [tiebreak], ["_one"],
-                            descending=False, rows_per_bucket=rows_per_bucket)
-    # Null-safe match: a null sort value is a value of its own.
-    cond = [within[c].eqNullSafe(before[c]) for c in by + [order]]
-    out = within.join(before, cond, "inner").select(
-        *[within[c] for c in df.columns],
-        (before["_before"] + within["_one_cum"]).alias(name),
-    )
-    return out
+    return _running(df, by, [F.col(order).desc() if descending else F.col(order).asc(), F.col(tiebreak).asc()], {name: F.count(F.lit(1))})
 
 
-def kth_value(
-    vt: DataFrame,
-    value: str,
-    weight: str,
-    k_col: str,
-    by: Sequence[str] = (),
-    descending: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def kth_value(vt: DataFrame, value: str, weight: str, k_col: str, by: Sequence[str] = (), descending: bool = True) -> DataFrame:
     """The k-th value (counting repeats) per group: one row per group.
 
     ``vt`` holds one row per distinct value with its multiplicity ``weight``;
     ``k_col`` is a per-group column on ``vt`` (constant within a group). Returns
-    ``by`` columns, ``value`` and the running count at it.
+    the ``by`` columns and ``value``.
     """
-    by = list(by)
-    cum = running_totals(vt, by, [value], [weight], descending=descending, rows_per_bucket=rows_per_bucket)
+    cum = running_totals(vt, by, [value], [weight], descending=descending)
     hit = cum.where(F.col(weight + "_cum") >= F.col(k_col))
     pick = F.max_by if descending else F.min_by
-    if by:
-        return hit.groupBy(*by).agg(pick(F.col(value), F.col(value)).alias(value))
-    return hit.agg(pick(F.col(value), F.col(value)).alias(value))
+    return hit.groupBy(*by).agg(pick(F.col(value), F.col(value)).alias(value))
 
 
-def exact_quantiles(
-    long_df: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation (NumPy's default rule) per group.
 
     ``long_df`` has one row per observation: ``group`` and ``value`` (nulls
@@ -174,8 +85,8 @@ def exact_quantiles(
     ``q_<i>`` per probability.
     """
     counts = long_df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(counts, [group], [value], ["_n"], descending=False, rows_per_bucket=rows_per_bucket)
-    totals = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
+    cum = running_totals(counts, [group], [value], ["_n"])
+    totals = cum.groupBy(group).agg(F.sum("_n").alias("_total"))
     cum = cum.join(totals, group)
     # Rows of a value occupy 0-based ranks [cum - n, cum - 1].
     parts = []

@@ -3,7 +3,7 @@
 Randomness comes from a seeded 64-bit hash of the account id, so every draw is
 reproducible and independent of partitioning and file order. Exact sizes
 ("exactly k rows", "fold sizes differ by at most one") need a rank in hash
-order, which the bucketed ranking helper computes without a one-task window.
+order, which the ranking helper computes without a one-task window.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
-from ebbtide.operators.ranking import DEFAULT_ROWS_PER_BUCKET, row_ranks
+from ebbtide.operators.ranking import row_ranks
 
 
 def seeded_hash(key: str, seed: int) -> Column:
@@ -20,14 +20,13 @@ def seeded_hash(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(key))
 
 
-def stratified_folds(df: DataFrame, label: str = "CHURN", key: str = "ACCOUNT_ID", k: int = 5, seed: int = 42,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def stratified_folds(df: DataFrame, label: str = "CHURN", key: str = "ACCOUNT_ID", k: int = 5, seed: int = 42) -> DataFrame:
     """Adds ``fold`` in ``0..k-1``: within each label, rows in hash order are dealt round-robin.
 
     Fold sizes within a class therefore differ by at most one.
     """
     h = df.withColumn("_h", seeded_hash(key, seed))
-    ranked = row_ranks(h, "_h", key, by=[label], rows_per_bucket=rows_per_bucket, name="_r")
+    ranked = row_ranks(h, "_h", key, by=[label], name="_r")
     return ranked.withColumn("fold", F.pmod(F.col("_r") - 1, F.lit(k)).cast("int")).drop("_h", "_r")
 
 
@@ -43,29 +42,26 @@ def class_weights(df: DataFrame, label: str = "CHURN", ratio: float | None = Non
 
 
 def first_in_hash_order(df: DataFrame, n: Column | int, key: str = "ACCOUNT_ID", seed: int = 42,
-                        by: list[str] | None = None,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        by: list[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows (per group), uniformly at random for a given seed."""
     by = by or []
     h = df.withColumn("_h", seeded_hash(key, seed))
-    ranked = row_ranks(h, "_h", key, by=by, rows_per_bucket=rows_per_bucket, name="_r")
+    ranked = row_ranks(h, "_h", key, by=by, name="_r")
     limit = n if isinstance(n, Column) else F.lit(int(n))
     return ranked.where(F.col("_r") <= limit).drop("_h", "_r")
 
 
-def undersample(df: DataFrame, label: str = "CHURN", key: str = "ACCOUNT_ID", seed: int = 42,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def undersample(df: DataFrame, label: str = "CHURN", key: str = "ACCOUNT_ID", seed: int = 42) -> DataFrame:
     """Every positive plus exactly ``min(P, N)`` negatives drawn without replacement."""
     y = F.col(label)
     pos = df.where(y == 1)
     neg = df.where(y == 0)
     p = pos.agg(F.count(F.lit(1)).alias("_p"))
     neg = attach_scalars(neg, p)
-    picked = first_in_hash_order(neg, F.col("_p"), key, seed, rows_per_bucket=rows_per_bucket).drop("_p")
+    picked = first_in_hash_order(neg, F.col("_p"), key, seed).drop("_p")
     return pos.unionByName(picked)
 
 
-def sample_rows(df: DataFrame, n: int = 5000, key: str = "ACCOUNT_ID", seed: int = 42,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 5000, key: str = "ACCOUNT_ID", seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement; the size is the purpose of the draw."""
-    return first_in_hash_order(df, n, key, seed, rows_per_bucket=rows_per_bucket)
+    return first_in_hash_order(df, n, key, seed)

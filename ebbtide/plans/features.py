@@ -9,8 +9,8 @@ from ebbtide.config import DEFAULT
 from ebbtide.operators import accounts
 from ebbtide.operators.features import base_feature_names, base_features
 from ebbtide.operators.imputation import fit_imputer
-from ebbtide.operators.modeling import materialize
 from ebbtide.plans.common import cohort, table
+from ebbtide.sources.storage import stored
 
 
 def features_for(spark: SparkSession, data_dir: str, group: DataFrame | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def prepared_matrix(spark: SparkSession, data_dir: str):
     The base table is checkpointed once, so fitting the medians and applying
     them do not each rescan the fact tables.
     """
-    base = materialize(features_for(spark, data_dir))
+    base = stored(features_for(spark, data_dir))
     names = base_feature_names(DEFAULT)
     imputer = fit_imputer(base.where(F.col("CHURN").isNotNull()), names, DEFAULT)
     return imputer.transform(base), imputer
@@ -63,7 +63,7 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted imputation: per feature its role, the training rows it is missing in, and its fill."""
-    base = materialize(features_for(spark, data_dir))
+    base = stored(features_for(spark, data_dir))
     names = base_feature_names(DEFAULT)
     train = base.where(F.col("CHURN").isNotNull())
     imputer = fit_imputer(train, names, DEFAULT)

@@ -24,6 +24,7 @@ from ebbtide.operators.sampling import stratified_folds
 from ebbtide.plans.common import table
 from ebbtide.plans.features import prepared_matrix
 from ebbtide.plans.scores import read_template
+from ebbtide.sources.storage import stored
 from ebbtide.sources.tables import write_csv
 
 _CACHE: dict = {}
@@ -51,10 +52,10 @@ def full_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     """Checkpointed prepared matrix: (labelled rows with folds, scoring rows)."""
     def build():
         mat, _ = prepared_matrix(spark, data_dir)
-        mat = modeling.materialize(mat)
+        mat = stored(mat)
         labelled = mat.where(F.col("CHURN").isNotNull())
         folds = stratified_folds(labelled.select("ACCOUNT_ID", "CHURN"), "CHURN", "ACCOUNT_ID", DEFAULT.folds, DEFAULT.seed)
-        labelled = modeling.materialize(labelled.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID"))
+        labelled = stored(labelled.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID"))
         scoring = mat.join(table(spark, data_dir, "test_ids").select("ACCOUNT_ID"), "ACCOUNT_ID", "left_semi")
         return labelled, scoring
     return _memo(spark, data_dir, "full_matrix", build)
@@ -68,7 +69,7 @@ def compact_matrix(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
         imp = fit_imputer(base, COMPACT_FEATURES, DEFAULT)
         ready = imp.transform(base).drop(*[c for c in imp.transform(base).columns if c.endswith("_isnan")])
         folds = stratified_folds(labels, "CHURN", "ACCOUNT_ID", k, DEFAULT.seed).select("ACCOUNT_ID", "fold")
-        return modeling.materialize(ready.join(folds, "ACCOUNT_ID"))
+        return stored(ready.join(folds, "ACCOUNT_ID"))
     return _memo(spark, data_dir, f"compact_{k}", build)
 
 
@@ -78,7 +79,7 @@ def cv_run(spark: SparkSession, data_dir: str, preset: modeling.BoostingPreset)
         res = modeling.cross_val_predict(labelled, model_features(), preset, DEFAULT.folds, category="REGION")
         # The scores are one row per labelled account, read by several reports;
         # storing them once keeps the five model transforms out of every later plan.
-        res.oof = modeling.materialize(res.oof)
+        res.oof = stored(res.oof)
         return res
     return _memo(spark, data_dir, f"cv_{preset.name}", build)
 
@@ -129,7 +130,7 @@ def blended_oof(spark: SparkSession, data_dir: str) -> DataFrame:
         w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select(F.col("weight").alias("_w"))
         j = attach_scalars(p.join(s, "ACCOUNT_ID"), w)
         blended = (F.col("_w") * F.col("a") + (1.0 - F.col("_w")) * F.col("b")).alias("blend")
-        return modeling.materialize(j.select("ACCOUNT_ID", "CHURN", blended))
+        return stored(j.select("ACCOUNT_ID", "CHURN", blended))
     return _memo(spark, data_dir, "blended_oof", build)
 
 
@@ -206,7 +207,7 @@ def _explained(spark: SparkSession, data_dir: str):
         rows = fm.encoding.transform(labelled, "REGION_target_enc")
         ex = TreeExplainer.from_model(spark, fm.model)
         attr = attributions(spark, ex, rows, fm.feature_cols)
-        return ex, modeling.materialize(attr)
+        return ex, stored(attr)
     return _memo(spark, data_dir, "attributions", build)
 
 

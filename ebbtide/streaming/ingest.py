@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.config import DEFAULT, ChurnConfig
-from ebbtide.operators.modeling import ensure_checkpoint_dir
 from ebbtide.sources.observe import observed_transactions
+from ebbtide.sources.storage import shared_folder
 from ebbtide.sources.tables import SCHEMAS
 
 
@@ -34,9 +34,7 @@ def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
                  cfg: ChurnConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Appends observed transfers from ``source_dir`` to the Parquet table at ``sink_dir``."""
     if checkpoint_dir is None:
-        ensure_checkpoint_dir(spark)
-        checkpoint_dir = os.path.join(spark.sparkContext.getCheckpointDir(), "ingest-" + os.path.basename(
-            os.path.normpath(sink_dir)))
+        checkpoint_dir = f"{shared_folder(spark)}/ingest-{os.path.basename(os.path.normpath(sink_dir))}"
     writer = (transfer_stream(spark, source_dir, cfg).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -44,8 +44,7 @@ def test_lift_by_group_matches_brute_force(spark, n, groups, with_pos):
     score[: n // 3] = 1.0
     y = (rng.random(n) < 0.3).astype(int) if with_pos else np.zeros(n, dtype=int)
     pdf = pd.DataFrame({"id": rng.permutation(n) * 3 + 1, "score": score, "y": y})
-    got = metrics.lift_by_group(spark.createDataFrame(pdf), "score", "y", "id", groups=groups,
-                                rows_per_bucket=4).orderBy("decile").toPandas()
+    got = metrics.lift_by_group(spark.createDataFrame(pdf), "score", "y", "id", groups=groups).orderBy("decile").toPandas()
     exp = brute_lift(pdf, groups)
     assert list(got.columns) == list(exp.columns)
     assert len(got) == len(exp)
