@@ -155,6 +155,21 @@ def lift_by_group(df: DataFrame, score: str, label: str, key: str, groups: int =
     )
 
 
+def calibration(df: DataFrame, score: str, label: str, bins: int = 10) -> DataFrame:
+    """Accounts, mean score and churn rate per equal-width bin of a score in [0, 1]; the last bin is closed.
+
+    Empty bins are listed with null means. Whether a score can be read as a rate shows in how
+    close the two means of each bin are.
+    """
+    all_bins = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    edges = [F.lit(i / bins) for i in range(1, bins)]
+    placed = df.withColumn("bin", sum(((F.col(score) >= edge).cast("int") for edge in edges), F.lit(0)))
+    found = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("accounts"), F.avg(score).alias("mean_score"), F.avg(F.col(label).cast("double")).alias("churn_rate"))
+    return all_bins.join(found, "bin", "left").select(
+        "bin", (F.col("bin") / bins).alias("bin_lo"), ((F.col("bin") + 1) / bins).alias("bin_hi"),
+        F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"), "mean_score", "churn_rate")
+
+
 def kth_largest(df: DataFrame, score: str, k: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """The exact k-th largest value (repeats counted) per group."""
     by = list(by)
@@ -228,7 +243,7 @@ def blend_search(df: DataFrame, a: str, b: str, label: str, steps: int = 20) ->
     return out.select(
         (F.col("_i") / F.lit(float(steps))).alias("weight"),
         "auc",
-        (F.col("_i") == F.col("_first")).cast("int").alias("is_best"),
+        F.coalesce((F.col("_i") == F.col("_first")).cast("int"), F.lit(0)).alias("is_best"),
     )
 
 

@@ -7,7 +7,7 @@ rows per leaf -> ``minInstancesPerNode``, row and feature sampling ->
 ``subsamplingRate`` and ``featureSubsetStrategy``. MLlib has no L1/L2 leaf
 penalty, so those settings are carried but not applied.
 
-Early stopping uses a seeded tenth of each fold's *training* part as the
+Early stopping uses a stratified tenth of each fold's *training* part as the
 validation set (``validationIndicatorCol``), so a fold model never sees the
 labels of the rows it scores. MLlib stops when the validation loss improves by
 less than ``validationTol``; it keeps the trees up to the best validation
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators.encoding import FoldEncoding, fit_fold_encoding
+from ebbtide.operators.ranking import row_ranks
 from ebbtide.operators.relational import union_all
 from ebbtide.operators.sampling import seeded_hash
 from ebbtide.sources.storage import shared_folder
@@ -55,7 +56,6 @@ class BoostingPreset:
     reg_lambda: float | None = None
     patience: int = 100
     validation_tol: float = 1e-4
-    validation_frac: float = 0.1
     max_bins: int = 32
     seed: int = 42
     extra: dict = field(default_factory=dict, compare=False, hash=False)
@@ -115,23 +115,23 @@ class CVResult:
     models: list[FoldModel]
 
 
-def _split_for_stopping(train: DataFrame, key: str, preset: BoostingPreset) -> DataFrame:
-    """Marks a seeded ``validation_frac`` of the rows as the early-stopping set, never none.
+def mark_stopping_rows(data: DataFrame, label: str = "CHURN", key: str = "ACCOUNT_ID", fold_col: str = "fold", seed: int = 49) -> DataFrame:
+    """Adds ``stopping``: true for every tenth row, and at least one, of each fold and class in hash order.
 
-    On a very small training part the fraction can select no row; the row with
-    the smallest draw is then used, as MLlib cannot stop on an empty set.
+    A fold model stops on the marked rows of the other folds, which hold both classes in proportion.
     """
-    u = (F.pmod(seeded_hash(key, preset.seed + 7), F.lit(1_000_000)) / 1_000_000.0)
-    t = train.withColumn("_u", u)
-    stats = t.agg(F.count_if(F.col("_u") < preset.validation_frac).alias("v"), F.min("_u").alias("umin")).first()
-    cond = F.col("_u") < F.lit(preset.validation_frac) if stats["v"] else F.col("_u") <= F.lit(stats["umin"])
-    return t.withColumn("_is_valid", cond).drop("_u")
+    drawn = row_ranks(data.withColumn("_h", seeded_hash(key, seed)), "_h", key, by=[fold_col, label], name="_r")
+    return drawn.withColumn("stopping", F.col("_r") % 10 == 1).drop("_h", "_r")
 
 
 def fit_fold(data: DataFrame, fold: int, feature_cols: list[str], preset: BoostingPreset,
              label: str = "CHURN", key: str = "ACCOUNT_ID", fold_col: str = "fold",
              category: str | None = "REGION", weighting: bool = True, resampler=None) -> FoldModel:
-    """Fits one fold model on the rows outside ``fold``."""
+    """Fits one fold model on the rows outside ``fold``.
+
+    ``data`` has a column ``stopping`` (see :func:`mark_stopping_rows`). A resampler sees only the
+    rows that the model learns from, so nothing made from a stopping row is among them.
+    """
     train = data.where(F.col(fold_col) != fold)
     enc = None
     cols = list(feature_cols)
@@ -139,15 +139,17 @@ def fit_fold(data: DataFrame, fold: int, feature_cols: list[str], preset: Boosti
         enc = fit_fold_encoding(data, category, label, fold_col, fold)
         train = enc.transform(train, f"{category}_target_enc")
         cols = cols + [f"{category}_target_enc"]
+    train = train.withColumnRenamed("stopping", "_is_valid")
     if resampler is not None:
-        train = resampler(train, fold)
+        learning = resampler(train.where(~F.col("_is_valid")).drop("_is_valid"), fold).withColumn("_is_valid", F.lit(False))
+        train = learning.unionByName(train.where("_is_valid"))
     weight = None
     if weighting:
         counts = train.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
         ratio = (counts["n"] / counts["p"]) if counts["p"] else 1.0
         train = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
         weight = "_w"
-    train = assemble(_split_for_stopping(train, key, preset), cols)
+    train = assemble(train, cols)
     model = preset.estimator(label, weight).fit(train)
     return FoldModel(fold, model, enc, model.getNumTrees, cols)
 
@@ -166,6 +168,9 @@ def cross_val_predict(data: DataFrame, feature_cols: list[str], preset: Boosting
     Fold fits are independent Spark jobs and run concurrently from a thread
     pool, like ``CrossValidator``'s ``parallelism``.
     """
+    if "stopping" not in data.columns:
+        data = mark_stopping_rows(data, label, key, fold_col)
+
     def one(f: int) -> FoldModel:
         return fit_fold(data, f, feature_cols, preset, label, key, fold_col, category, weighting, resampler)
 
@@ -180,11 +185,13 @@ def cross_val_predict(data: DataFrame, feature_cols: list[str], preset: Boosting
     return CVResult(preset, union_all(parts), models)
 
 
-def fold_average(models: list[FoldModel], df: DataFrame, category: str | None, key: str = "ACCOUNT_ID",
-                 out: str = "score") -> DataFrame:
-    """Mean positive probability over the fold models, each with its own encoding."""
-    parts = [score_with(fm, df, category, "_p").select(key, "_p") for fm in models]
-    return union_all(parts).groupBy(key).agg(F.avg("_p").alias(out))
+def fold_average(models: list[FoldModel], df: DataFrame, category: str | None, out: str = "score") -> DataFrame:
+    """``df`` with the mean positive probability of the fold models, each with its own encoding, in one pass."""
+    names = [f"_p{fm.fold}" for fm in models]
+    scored = df
+    for fm, name in zip(models, names, strict=True):
+        scored = score_with(fm, scored, category, name).drop(f"{category}_target_enc")
+    return scored.withColumn(out, sum(map(F.col, names), F.lit(0.0)) / len(names)).drop(*names)
 
 
 def save_model(spark: SparkSession, model: GBTClassificationModel) -> str:

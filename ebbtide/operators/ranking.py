@@ -62,6 +62,12 @@ def row_ranks(df: DataFrame, order: str, tiebreak: str, by: Sequence[str] = (),
     return _running(df, by, [F.col(order).desc() if descending else F.col(order).asc(), F.col(tiebreak).asc()], {name: F.count(F.lit(1))})
 
 
+def with_position(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Adds the 1-based place of each row of a table just read, files in the order of their names."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return row_ranks(rows.select("*", place.alias("_file"), F.monotonically_increasing_id().alias("_id")), "_file", "_id", name=name).drop("_file", "_id")
+
+
 def kth_value(vt: DataFrame, value: str, weight: str, k_col: str, by: Sequence[str] = (), descending: bool = True) -> DataFrame:
     """The k-th value (counting repeats) per group: one row per group.
 

@@ -345,3 +345,22 @@ def sender_features(obs: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
         billpay_block(cfg),
     ]
     return aggregate(obs, SRC, blocks)
+
+
+def last_transfer_anomaly(trx: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
+    """Per sender, how far the last amount lies from the sender's own earlier amounts.
+
+    The last transfer is the latest with an amount, the largest amount if several share its
+    time. Earlier ones are strictly before it, repeats included. ``z_score`` is null without a spread.
+    """
+    rows = observed_transactions(trx, cfg).where(F.col(AMT).isNotNull()).select(SRC, F.col("TRX_DATETIME").alias("at"), AMT)
+    last = rows.groupBy(SRC).agg(F.max("at").alias("last_time"))
+    joined = rows.join(last, SRC)
+    earlier = F.when(F.col("at") < F.col("last_time"), F.col(AMT))
+    spread = F.when(F.min(earlier) == F.max(earlier), F.lit(0.0)).otherwise(F.stddev_samp(earlier))
+    found = joined.groupBy(SRC, "last_time").agg(
+        F.max(F.when(F.col("at") == F.col("last_time"), F.col(AMT))).alias("last_amt"),
+        F.count(earlier).alias("earlier_count"), F.avg(earlier).alias("earlier_mean"), spread.alias("_std"))
+    std = F.when(F.col("earlier_count") > 1, F.col("_std"))
+    score = (F.col("last_amt") - F.col("earlier_mean")) / F.nullif(F.col("earlier_std"), F.lit(0.0))
+    return found.withColumn("earlier_std", std).select(SRC, "last_time", "last_amt", "earlier_count", "earlier_mean", "earlier_std", score.alias("z_score"))

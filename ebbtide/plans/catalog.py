@@ -1,98 +1,20 @@
-"""Index of the jobs and of the reference SQL that states their results."""
+"""Reference SQL of the jobs whose results it can state: one ``<job>.sql`` file beside each job's module."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
+from pathlib import Path
 
 from ebbtide.plans import audits, balances, experiments, features, models, profiling, sampling, scores, transactions
 
-HERE = os.path.dirname(__file__)
-
-TABLES = ("trx", "dayend_balance", "kyc", "train_labels", "test_ids", "sample_submission")
+HERE = Path(__file__).parent
+MODULES = (audits, balances, experiments, features, models, profiling, sampling, scores, transactions)
 
 JOBS: dict[str, Callable] = {
-    "observed_transactions": transactions.observed_transactions,
-    "trx_window_stats": transactions.trx_window_stats,
-    "trx_recent_counts": transactions.trx_recent_counts,
-    "daily_activity_rollup": transactions.daily_activity_rollup,
-    "trx_recency": transactions.trx_recency,
-    "trx_type_mix_90d": transactions.trx_type_mix_90d,
-    "counterparty_breadth": transactions.counterparty_breadth,
-    "p2p_inbound_count": transactions.p2p_inbound_count,
-    "type_recency_by_side": transactions.type_recency_by_side,
-    "weekly_activity_bins": transactions.weekly_activity_bins,
-    "weekly_trend_features": transactions.weekly_trend_features,
-    "billpay_regularity": transactions.billpay_regularity,
-    "event_totals_90d": transactions.event_totals_90d,
-    "observed_balances": balances.observed_balances,
-    "balance_level_stats": balances.balance_level_stats,
-    "balance_zero_and_period_means": balances.balance_zero_and_period_means,
-    "balance_slopes": balances.balance_slopes,
-    "balance_dormancy_streaks": balances.balance_dormancy_streaks,
-    "days_since_drain": balances.days_since_drain,
-    "balance_series_audit": balances.balance_series_audit,
-    "account_attributes": features.account_attributes,
-    "activity_shift_ratios": features.activity_shift_ratios,
-    "balance_social_tenure_ratios": features.balance_social_tenure_ratios,
-    "dormancy_flags": features.dormancy_flags,
-    "churn_feature_matrix": features.churn_feature_matrix,
-    "missing_value_imputation": features.missing_value_imputation,
-    "roc_auc_by_score": scores.roc_auc_by_score,
-    "average_precision_by_score": scores.average_precision_by_score,
-    "precision_recall_top_decile_with_ties": scores.precision_recall_top_decile_with_ties,
-    "precision_recall_top_decile_exact": scores.precision_recall_top_decile_exact,
-    "outreach_list_and_lift": scores.outreach_list_and_lift,
-    "fold_auc_summary": scores.fold_auc_summary,
-    "label_summary": scores.label_summary,
-    "score_summary": scores.score_summary,
-    "blend_weight_search": scores.blend_weight_search,
-    "finalize_scores_to_template": scores.finalize_scores_to_template,
-    "roc_auc_by_region": scores.roc_auc_by_region,
-    "feature_auc_screen": scores.feature_auc_screen,
-    "transaction_type_audit": audits.transaction_type_audit,
-    "duplicate_transfer_report": audits.duplicate_transfer_report,
-    "input_coverage_report": audits.input_coverage_report,
-    "churn_rate_by_segment": audits.churn_rate_by_segment,
-    "pareto_concentration_curve": audits.pareto_concentration_curve,
-    "pareto_breakpoint": audits.pareto_breakpoint,
-    "profile_quantiles_approx": audits.profile_quantiles_approx,
-    "feature_profile_report": profiling.feature_profile_report,
-    "feature_sparsity": profiling.feature_sparsity,
-    "clipped_histograms": profiling.clipped_histograms,
-    "log_skew_comparison": profiling.log_skew_comparison,
-    "heavy_tail_flags": profiling.heavy_tail_flags,
-    "stratified_folds": sampling.stratified_folds,
-    "class_weights": sampling.class_weights,
-    "undersample_negatives": sampling.undersample_negatives,
-    "explanation_sample": sampling.explanation_sample,
-    "region_target_encoding": sampling.region_target_encoding,
-    "boosted_oof_primary": models.boosted_oof_primary,
-    "boosted_oof_secondary": models.boosted_oof_secondary,
-    "fold_average_scoring": models.fold_average_scoring,
-    "churn_scoring_run": models.churn_scoring_run,
-    "feature_importance": models.feature_importance,
-    "shapley_attributions": models.shapley_attributions,
-    "attribution_ranking": models.attribution_ranking,
-    "attribution_dependence": models.attribution_dependence,
-    "scoring_report": models.scoring_report,
-    "lift_by_decile": models.lift_by_decile,
-    "model_fold_auc": models.model_fold_auc,
-    "blended_oof_metrics": models.blended_oof_metrics,
-    "compact_feature_matrix": models.compact_feature_matrix,
-    "cv_mean_fold_auc": experiments.cv_mean_fold_auc,
-    "hyperparameter_search": experiments.hyperparameter_search,
-    "tuning_gain_report": experiments.tuning_gain_report,
-    "tuning_variance_explained": experiments.tuning_variance_explained,
-    "imbalance_strategy_comparison": experiments.imbalance_strategy_comparison,
-    "smote_oversample": experiments.smote_oversample,
+    path.stem: next(getattr(module, path.stem) for module in MODULES if hasattr(module, path.stem)) for path in sorted(HERE.glob("*.sql"))
 }
 
 
 def reference_sql(name: str) -> str | None:
     """DuckDB SQL over views named as the tables, or None when the result is not fixed."""
-    path = os.path.join(HERE, f"{name}.sql")
-    if not os.path.exists(path):
-        return None
-    with open(path) as fh:
-        return fh.read()
+    return (HERE / f"{name}.sql").read_text() if name in JOBS else None

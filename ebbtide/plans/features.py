@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import DEFAULT
+from ebbtide.functions.columns import is_finite
 from ebbtide.operators import accounts
 from ebbtide.operators.features import base_feature_names, base_features
 from ebbtide.operators.imputation import fit_imputer
@@ -62,13 +63,16 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted imputation: per feature its role, the training rows it is missing in, and its fill."""
+    """The cohort's features with flags for missing ratios, ratios filled by medians and counts by -999."""
+    return prepared_matrix(spark, data_dir)[0].drop("REGION")
+
+
+def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature its role, the labelled rows it is missing in (null or not finite), and its fill."""
     base = stored(features_for(spark, data_dir))
     names = base_feature_names(DEFAULT)
     train = base.where(F.col("CHURN").isNotNull())
-    imputer = fit_imputer(train, names, DEFAULT)
-    missing = train.select(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
-                             for c in names])
+    missing = train.select(*[F.count_if(~is_finite(F.col(c).cast("double"))).alias(c) for c in names])
     long = missing.unpivot([], names, "feature", "missing_train_rows")
-    return imputer.report(spark).join(long, "feature", "left").select(
+    return fit_imputer(train, names, DEFAULT).report(spark).join(long, "feature", "left").select(
         "feature", "role", F.col("missing_train_rows").cast("long"), "fill_value")

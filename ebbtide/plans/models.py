@@ -7,8 +7,8 @@ need them; the feature matrix they read is checkpointed once.
 
 from __future__ import annotations
 
-import os
 import threading
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +25,26 @@ from ebbtide.plans.common import table
 from ebbtide.plans.features import prepared_matrix
 from ebbtide.plans.scores import read_template
 from ebbtide.sources.storage import stored
-from ebbtide.sources.tables import write_csv
+from ebbtide.sources.tables import SCHEMAS, write_csv
 
 _CACHE: dict = {}
-_LOCK = threading.Lock()
+_LOCKS: dict = defaultdict(threading.RLock)
+
+
+def _files_state(spark: SparkSession, data_dir: str) -> int | None:
+    """A number that changes when a file of the inputs does; lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{data_dir}/{name}.*" for name in SCHEMAS])
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    k = (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
-    with _LOCK:
-        if k in _CACHE:
-            return _CACHE[k]
-    value = build()
-    with _LOCK:
-        _CACHE[k] = value
-    return value
+    """The result of ``build``, kept for the session until an input file changes."""
+    k = (spark.sparkContext.applicationId, data_dir, what)
+    with _LOCKS[k]:
+        state = _files_state(spark, data_dir)
+        if k not in _CACHE or _CACHE[k][0] != state:
+            _CACHE[k] = state, build()
+        return _CACHE[k][1]
 
 
 def model_features() -> list[str]:
@@ -55,21 +60,24 @@ def full_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
         mat = stored(mat)
         labelled = mat.where(F.col("CHURN").isNotNull())
         folds = stratified_folds(labelled.select("ACCOUNT_ID", "CHURN"), "CHURN", "ACCOUNT_ID", DEFAULT.folds, DEFAULT.seed)
-        labelled = stored(labelled.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID"))
+        labelled = stored(modeling.mark_stopping_rows(labelled.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID")))
         scoring = mat.join(table(spark, data_dir, "test_ids").select("ACCOUNT_ID"), "ACCOUNT_ID", "left_semi")
         return labelled, scoring
     return _memo(spark, data_dir, "full_matrix", build)
 
 
 def compact_matrix(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    """Checkpointed compact features of the labelled accounts, imputed, with ``k`` stratified folds."""
+    """Checkpointed compact features of the labelled accounts, imputed, with ``k`` stratified folds and stopping rows."""
+    def features():
+        base = stored(compact_features(table(spark, data_dir, "trx"), table(spark, data_dir, "dayend_balance"),
+                                       table(spark, data_dir, "train_labels"), DEFAULT))
+        ready = fit_imputer(base, COMPACT_FEATURES, DEFAULT).transform(base)
+        return ready.drop(*[c for c in ready.columns if c.endswith("_isnan")])
+
     def build():
-        labels = table(spark, data_dir, "train_labels")
-        base = compact_features(table(spark, data_dir, "trx"), table(spark, data_dir, "dayend_balance"), labels, DEFAULT)
-        imp = fit_imputer(base, COMPACT_FEATURES, DEFAULT)
-        ready = imp.transform(base).drop(*[c for c in imp.transform(base).columns if c.endswith("_isnan")])
-        folds = stratified_folds(labels, "CHURN", "ACCOUNT_ID", k, DEFAULT.seed).select("ACCOUNT_ID", "fold")
-        return stored(ready.join(folds, "ACCOUNT_ID"))
+        ready = _memo(spark, data_dir, "compact", features)
+        folds = stratified_folds(ready.select("ACCOUNT_ID", "CHURN"), "CHURN", "ACCOUNT_ID", k, DEFAULT.seed)
+        return stored(modeling.mark_stopping_rows(ready.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID")))
     return _memo(spark, data_dir, f"compact_{k}", build)
 
 
@@ -97,11 +105,10 @@ def boosted_oof_secondary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_average_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring accounts scored by the mean of each model's five fold models."""
-    _, scoring = full_matrix(spark, data_dir)
-    a = modeling.fold_average(cv_run(spark, data_dir, modeling.PRIMARY).models, scoring, "REGION", out="score_primary")
-    b = modeling.fold_average(cv_run(spark, data_dir, modeling.SECONDARY).models, scoring, "REGION",
-                              out="score_secondary")
-    return a.join(b, "ACCOUNT_ID")
+    _, scores = full_matrix(spark, data_dir)
+    for preset in (modeling.PRIMARY, modeling.SECONDARY):
+        scores = modeling.fold_average(cv_run(spark, data_dir, preset).models, scores, "REGION", out=f"score_{preset.name}")
+    return scores.select("ACCOUNT_ID", "score_primary", "score_secondary")
 
 
 def blend_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +160,11 @@ def blended_oof_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                       "blend_precision_at_10", "blend_recall_at_10")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, mean score and churn rate in ten equal-width bins of the blended out-of-fold score."""
+    return metrics.calibration(blended_oof(spark, data_dir), "blend", "CHURN", bins=10)
+
+
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and lift per decile of the blended out-of-fold scores: how deep outreach should go."""
     return metrics.lift_by_group(blended_oof(spark, data_dir), "blend", "CHURN", "ACCOUNT_ID", groups=10)
@@ -167,16 +179,16 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scoring job: one churn probability per template row, in template order."""
-    template = read_template(spark, os.path.join(data_dir, "sample_submission.parquet"))
+    template = read_template(spark, data_dir)
     out = metrics.finalize_scores(template, churn_scores(spark, data_dir), "blend").orderBy("position")
     return out.select("ACCOUNT_ID", "CHURN_PROB")
 
 
 def write_scores(spark: SparkSession, data_dir: str, out_path: str) -> dict:
     """Runs the scoring job, writes the headed CSV in template order and returns its reports."""
-    template = read_template(spark, os.path.join(data_dir, "sample_submission.parquet"))
+    template = read_template(spark, data_dir)
     final = metrics.finalize_scores(template, churn_scores(spark, data_dir), "blend")
-    write_csv(final.select("position", "ACCOUNT_ID", "CHURN_PROB"), out_path, order_by=["position"], single_file=True)
+    write_csv(final, out_path, order_by=["position"], columns=["ACCOUNT_ID", "CHURN_PROB"])
     report = scoring_report(spark, data_dir).first().asDict()
     summary = metrics.score_summary(final, "CHURN_PROB").first().asDict()
     return {**report, **summary}

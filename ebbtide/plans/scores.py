@@ -11,17 +11,16 @@ exactly without a model:
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import attach_scalars
 from ebbtide.config import DEFAULT, ChurnConfig
 from ebbtide.operators import metrics
 from ebbtide.operators import transactions as tx
+from ebbtide.operators.ranking import with_position
 from ebbtide.plans.common import table
-from ebbtide.sources.tables import scan_parquet
+from ebbtide.sources.tables import write_csv
 
 NO_ACTIVITY_AGE = 120
 
@@ -111,29 +110,33 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.blend_search(s, "a", "b", "CHURN", steps=20)
 
 
-def read_template(spark: SparkSession, path: str) -> DataFrame:
-    """The output template with its 1-based file position.
-
-    Positions come from each Parquet file's own row index; files are taken in
-    name order, offset by the row counts of the files before them.
-    """
-    raw = scan_parquet(spark, path).select("ACCOUNT_ID", F.col("_metadata.file_path").alias("_file"),
-                                           F.col("_metadata.row_index").alias("_row"))
-    files = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_off"))
-    return raw.join(F.broadcast(offsets), "_file").select(
-        (F.col("_off") + F.col("_row") + 1).cast("long").alias("position"), "ACCOUNT_ID")
+def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output template with its 1-based file position."""
+    return with_position(table(spark, data_dir, "sample_submission")).select("position", "ACCOUNT_ID")
 
 
 def finalize_scores_to_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 0.6 / 0.4 blend of the stand-in scores, clipped, rounded and laid out in template order."""
     s = standin_scores(table(spark, data_dir, "trx"), table(spark, data_dir, "test_ids"))
     s = s.select("ACCOUNT_ID", metrics.blend(F.col("score_recency"), F.col("score_volume"), 0.6).alias("blend"))
-    template = read_template(spark, os.path.join(data_dir, "sample_submission.parquet"))
+    template = read_template(spark, data_dir)
     return metrics.finalize_scores(template, s, "blend").orderBy("position")
 
 
+def write_final_scores(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Writes the stand-in scores as headed CSV in template order."""
+    write_csv(finalize_scores_to_template(spark, data_dir), out_path, order_by=["position"], columns=["ACCOUNT_ID", "CHURN_PROB"])
+
+
+def account_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account of the labels, the scoring ids or the template, with its label and its place in the template."""
+    labels = table(spark, data_dir, "train_labels").select("ACCOUNT_ID", "CHURN")
+    scoring = table(spark, data_dir, "test_ids").select("ACCOUNT_ID", F.lit(1).alias("to_score"))
+    template = read_template(spark, data_dir).withColumnRenamed("position", "template_position")
+    rows = labels.join(scoring, "ACCOUNT_ID", "full").join(template, "ACCOUNT_ID", "full")
+    return rows.select("ACCOUNT_ID", "CHURN", F.coalesce("to_score", F.lit(0)).alias("to_score"), "template_position")
+
+
 def roc_auc_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-score AUC within each registered region (as stored, UNK when unknown)."""
     s = _labelled(spark, data_dir)

@@ -76,3 +76,8 @@ def billpay_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_totals_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled sender: all transfer rows in the 90 full days before the cutoff."""
     return tx.event_totals(_obs(spark, data_dir, DEFAULT.mix_days), table(spark, data_dir, "train_labels"))
+
+
+def last_transfer_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, the last transfer's amount against the sender's own earlier mean and spread."""
+    return tx.last_transfer_anomaly(table(spark, data_dir, "trx"), DEFAULT)

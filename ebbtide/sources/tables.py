@@ -6,9 +6,9 @@ type fails at read time instead of producing silently different features.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,25 +66,25 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one wallet table ``{data_dir}/{name}.parquet`` (or ``.csv``) with its schema."""
-    schema = SCHEMAS[name]
-    parquet = os.path.join(data_dir, f"{name}.parquet")
-    csv = os.path.join(data_dir, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
-        return scan_csv(spark, csv, schema)
-    return scan_parquet(spark, parquet, schema)
+    """Reads one wallet table ``{data_dir}/{name}.parquet``, or ``.csv`` if there is no such Parquet, with its schema."""
+    try:
+        return scan_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return scan_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name])
 
 
-def write_csv(df: DataFrame, path: str, order_by: list | None = None, single_file: bool = False) -> None:
-    """Writes a headed CSV. Rows follow ``order_by``; one file only on request.
+def write_csv(df: DataFrame, path: str, order_by: list | None = None, single_file: bool = False, columns: list[str] | None = None) -> None:
+    """Writes ``columns`` (or all) as headed CSV. Rows follow ``order_by`` within and across the files in name order.
 
-    A single file funnels the whole output through one task, so it is meant for
-    report-sized tables (profiles, trial tables, scores for a template).
+    A single file, only on request, sends everything through one task, so it is
+    meant for report-sized tables (profiles, trial tables).
     """
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.select(*(columns or df.columns)).write.mode("overwrite").option("header", True).csv(path)
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from ebbtide.plans.catalog import TABLES
+from ebbtide.sources.tables import SCHEMAS
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

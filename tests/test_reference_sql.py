@@ -8,11 +8,9 @@ import pytest
 from ebbtide.plans.catalog import JOBS, reference_sql
 from tests.sqlcheck import assert_same, duck
 
-WITH_SQL = sorted(n for n in JOBS if reference_sql(n) is not None)
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", JOBS)
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     got = JOBS[name](spark, data_dir).toPandas()
