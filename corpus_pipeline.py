@@ -21,6 +21,7 @@ from ebbtide.llm.secret_scan import mask_secrets
 from ebbtide.llm.storage import shared_folder
 
 SEQUENCE_LENGTH = 2048
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -28,11 +29,17 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Sets the session to send texts to Python by 8 MB, as ten thousand long ones at once may not fit in memory."""
+    spark.conf.set(BATCH_BYTES, "8m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognised language; others get the predicted one where they had none.
 
     A corpus without any labelled text teaches no language, and all documents stay.
     """
+    _bound_batches(spark)
     model = fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     if not model.languages:
         return docs
@@ -42,11 +49,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_known_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that earlier documents have, and documents of which nothing is left."""
+    _bound_batches(spark)
     return _with_text(docs, drop_repeated_lines(docs).filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    _bound_batches(spark)
     kept = link_near_copies(docs, words=5, percent=80).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
 
@@ -58,6 +67,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the tokens of all documents in training sequences."""
+    _bound_batches(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(token_pieces(docs, vocabulary, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
 

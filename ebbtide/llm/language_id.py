@@ -23,7 +23,7 @@ DOCS_PER_LANGUAGE = 300
 LONGEST_PIECE, LONGEST_WORD = 12, 40
 ROUNDS = 3
 UNKNOWN = 1e-7
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,19 +170,18 @@ def identify_languages(docs: DataFrame, model: PieceLanguages) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(text: pd.Series) -> pd.DataFrame:
-        model, out = shared.value, []
-        for row, end, data, offsets in blocks(pa.array(text, pa.string())):
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(text: pa.Array) -> pa.Array:
+        model, names, scores = shared.value, [], []
+        for row, end, data, offsets in blocks(text):
             if not model.languages or not len(data):
-                out.append(pd.DataFrame({"lang_pred": ["und"] * (end - row), "score": 0.0}))
+                names, scores = [*names, *["und"] * (end - row)], [*scores, np.zeros(end - row)]
                 continue
             logs, letters = model.score_texts(data, offsets)
             chances = np.exp(logs - logs.max(axis=1, keepdims=True))
-            best = chances.argmax(axis=1)
-            names = np.where(letters, np.array(model.languages, object)[best], "und")
-            out.append(pd.DataFrame({"lang_pred": names, "score": np.where(letters, 1 / chances.sum(axis=1), 0.0)}))
-        return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
+            names += np.where(letters, np.array(model.languages, object)[chances.argmax(axis=1)], "und").tolist()
+            scores.append(np.where(letters, 1 / chances.sum(axis=1), 0.0))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang_pred", "score"])
 
     found = unused_name(docs, "found")
     return docs.withColumn(found, predict("text")).select("*", f"{found}.*").drop(found)

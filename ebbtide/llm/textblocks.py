@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -89,7 +89,7 @@ class UnitEncoder:
     text bytes behind each id. At most ``limit`` units are remembered, then the memory starts anew.
     """
 
-    def __init__(self, encode, id_bytes: np.ndarray, limit: int = 400_000):
+    def __init__(self, encode, id_bytes: np.ndarray, limit: int = 200_000):
         self.encode, self.id_bytes, self.limit = encode, id_bytes, limit
         self._forget()
 
