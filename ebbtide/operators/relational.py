@@ -1,4 +1,4 @@
-"""Small relational steps shared by the jobs: selection, joins onto cohorts, ordering.
+"""Small relational steps shared by the jobs: cohort restriction, checked lookups, unions.
 
 Each is a single DataFrame expression; they exist so jobs read as the steps of
 the pipeline rather than as join and filter details.
@@ -6,45 +6,15 @@ the pipeline rather than as join and filter details.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A mapping table up to this many rows is broadcast; a larger one is joined normally.
 BROADCAST_ROWS = 1_000_000
 
 
-def where_category(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Rows whose category equals ``value`` exactly (case-sensitive)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def date_slice(df: DataFrame, col: str, cutoff: dt.date, within: int | None = None,
-               older_than: int | None = None) -> DataFrame:
-    """Rows dated on or after ``cutoff - within`` days, or before ``cutoff - older_than`` days."""
-    if within is not None:
-        df = df.where(F.col(col) >= F.lit(cutoff - dt.timedelta(days=within)))
-    if older_than is not None:
-        df = df.where(F.col(col) < F.lit(cutoff - dt.timedelta(days=older_than)))
-    return df
-
-
-def conform(df: DataFrame, columns: dict[str, str], defaults: dict | None = None) -> DataFrame:
-    """One projection: ``columns`` maps output names to input names; absent inputs become constants."""
-    defaults = defaults or {}
-    out: list[Column] = []
-    for name, source in columns.items():
-        out.append(F.col(source).alias(name) if source in df.columns else F.lit(defaults.get(name)).alias(name))
-    return df.select(*out)
-
-
-def attach_labels(features: DataFrame, labels: DataFrame, key: str = "ACCOUNT_ID") -> DataFrame:
-    """Labelled rows only, with their label."""
-    return features.join(labels, key, "inner")
-
-
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, df_key: str, cohort_key: str = "ACCOUNT_ID") -> DataFrame:
     """Rows whose key belongs to the cohort (a semi-join; no cohort column is added)."""
     ids = cohort.select(F.col(cohort_key).alias(df_key))
@@ -63,23 +33,6 @@ def lookup(df: DataFrame, mapping: DataFrame, on: str, value: str, default, out:
     return j.withColumn(out or value, F.coalesce(F.col("_mapped"), F.lit(default))).drop("_mapped")
 
 
-def sort(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Global order on the given keys (range-partitioned by Spark)."""
-    return df.orderBy(*keys)
-
-
-def top_n(df: DataFrame, col: str, n: int, tie: str | None = None) -> DataFrame:
-    """The ``n`` rows with the largest ``col`` (ties by ``tie`` ascending); the limit is the report."""
-    keys = [F.col(col).desc_nulls_last()] + ([F.col(tie).asc()] if tie else [])
-    return df.orderBy(*keys).limit(n)
-
-
-def best_row(df: DataFrame, col: str, tie: str | None = None) -> DataFrame:
-    """The arg-max row as a one-row aggregate (no sort); ties go to the smallest numeric ``tie``."""
-    order = F.struct(F.col(col), *([-F.col(tie)] if tie else []))
-    return df.agg(F.max_by(F.struct(*df.columns), order).alias("_best")).select("_best.*")
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenation by column name, keeping duplicates."""
     out = frames[0]

@@ -1,5 +1,4 @@
 import contextlib
-import datetime as dt
 import io
 
 import pytest
@@ -9,21 +8,12 @@ from ebbtide.operators import relational as r
 
 def test_relational_steps(spark):
     # made-up rows for the test
-    df = spark.createDataFrame([(1, "P2P", dt.date(2024, 3, 20), 5.0), (2, "p2p", dt.date(2024, 1, 5), 7.0),
-                                (3, "BillPay", dt.date(2024, 2, 1), 7.0)], "k long, t string, d date, v double")
-    assert [x.k for x in r.where_category(df, "t", "P2P").collect()] == [1]
-    cut = dt.date(2024, 4, 1)
-    assert {x.k for x in r.date_slice(df, "d", cut, within=30).collect()} == {1}
-    assert {x.k for x in r.date_slice(df, "d", cut, older_than=60).collect()} == {2}
-    c = r.conform(df, {"id": "k", "region": "REGION"}, {"region": "UNK"}).collect()
-    assert c[0].region == "UNK" and c[0].id == 1
+    df = spark.createDataFrame([(1, "P2P", 5.0), (2, "p2p", 7.0), (3, "BillPay", 7.0)], "k long, t string, v double")
     cohort = spark.createDataFrame([(1,), (3,)], "ACCOUNT_ID long")
     assert {x.k for x in r.restrict_to_cohort(df, cohort, "k").collect()} == {1, 3}
     m = spark.createDataFrame([("P2P", 0.5)], "t string, enc double")
     got = {x.k: x.enc for x in r.lookup(df, m, "t", "enc", -1.0).collect()}
     assert got == {1: 0.5, 2: -1.0, 3: -1.0}
-    assert [x.k for x in r.top_n(df, "v", 2, "k").collect()] == [2, 3]
-    assert r.best_row(df, "v", "k").first().k == 2
     assert r.union_all([df, df]).count() == 6
 
 
