@@ -2,7 +2,8 @@
 
 A line ends at a line break or, since a paragraph often is one long line, at the end of a
 sentence. Every run of three lines is hashed. Where another document with a smaller id has
-the same three lines, all three are covered, and what overlapping windows cover is removed.
+the same three lines, all three are covered, and what overlapping windows cover together is
+removed unless it is very short.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ LINES = 3
 LEAST_BYTES = 40
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all lines of a block, then hash and first line of each window that doesn't cross texts.
+def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines of a block, then hash and first line of each window that doesn't cross texts.
 
-    White space at the end of a line doesn't count. Windows below LEAST_BYTES are too common to mean anything.
+    White space at the end of a line doesn't count.
     """
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     stop = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
@@ -40,11 +41,11 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     hashes = span_hashes(data, starts, solid)
     n = max(len(starts) - LINES + 1, 0)
     text = np.searchsorted(offsets, starts, "right")
-    whole = np.flatnonzero((text[:n] == text[LINES - 1 :]) & (solid[LINES - 1 :] - starts[:n] >= LEAST_BYTES)) if n else np.zeros(0, int)
+    whole = np.flatnonzero(text[:n] == text[LINES - 1 :]) if n else np.zeros(0, int)
     window = np.zeros(len(whole), np.uint64)
     for i in range(LINES):
         window = mix(window * np.uint64(31) + hashes[whole + i])
-    return starts, window.view(np.int64), whole
+    return starts, solid, window.view(np.int64), whole
 
 
 def _first_in_text(text: np.ndarray, window: np.ndarray) -> np.ndarray:
@@ -61,16 +62,24 @@ def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row, end, data, offsets in blocks(batch.column(1)):
             if len(data):
-                starts, window, line = _windows(data, offsets)
+                starts, _, window, line = _windows(data, offsets)
                 text = np.searchsorted(offsets, starts[line], "right") - 1
                 first = _first_in_text(text, window)
                 ids = batch.column(0).slice(row, end - row).take(pa.array(text[first]))
                 yield pa.record_batch([ids, pa.array(window[first])], names=["doc_id", "window"])
 
 
+def _long_enough(covered: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The covered lines that lie in runs of at least LEAST_BYTES; shorter runs are too common to mean anything."""
+    text = np.searchsorted(offsets, starts, "right")
+    first = np.flatnonzero(np.append(True, ~covered[1:] | ~covered[:-1] | (text[1:] != text[:-1])))
+    after = np.append(first[1:], len(starts))
+    return covered & np.repeat(ends[after - 1] - starts[first] >= LEAST_BYTES, after - first)
+
+
 def _remove(data: np.ndarray, offsets: np.ndarray, known: list[np.ndarray | None]) -> tuple[list[bytes], np.ndarray]:
     """The texts without lines of repeated windows, and how many lines each lost."""
-    starts, window, line = _windows(data, offsets)
+    starts, ends, window, line = _windows(data, offsets)
     text = np.searchsorted(offsets, starts[line], "right") - 1
     gone = ~_first_in_text(text, window)
     bounds = np.searchsorted(text, np.arange(len(offsets)))
@@ -81,7 +90,7 @@ def _remove(data: np.ndarray, offsets: np.ndarray, known: list[np.ndarray | None
     covered = np.zeros(len(starts) + 1, bool)
     for i in range(LINES):
         covered[line[gone] + i] = True
-    covered = covered[:-1]
+    covered = _long_enough(covered[:-1], starts, ends, offsets)
     keep = np.repeat(~covered, np.diff(np.append(starts, len(data))))
     kept, lost = np.append(0, np.cumsum(keep)), np.append(0, np.cumsum(covered))
     left, at = data[keep].tobytes(), kept[offsets]
