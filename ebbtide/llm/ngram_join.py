@@ -216,20 +216,35 @@ def _open_stars(described: DataFrame, listed: DataFrame, member: DataFrame, perc
     return _may_link(stored(pairs), described, F.col("apart_a") + F.col("apart_b"), F.col("high_a") + F.col("high_b"), percent)
 
 
+def _dealt(asking: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables (target, set_id, size) with part and asking_part, which hold about CHUNK_GRAMS n-grams of each at most.
+
+    Every asking set meets every set of its target in one of these groups.
+    """
+    sides = ((targets, "part", "asking_part"), (asking, "asking_part", "part"))
+    counts = [rows.groupBy("target").agg(F.ceil(F.sum("size") / CHUNK_GRAMS).cast("int").alias(f"{own}s")) for rows, own, _ in sides]
+    counts = stored(counts[0].join(counts[1], "target"))
+    held, asked = (
+        rows.join(counts, "target")
+        .withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(f"{own}s")).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .select("target", "part", "asking_part", "set_id")
+        for rows, own, other in sides
+    )
+    return asked, held
+
+
 def _links_through_stars(docs: DataFrame, described: DataFrame, member: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """For each set behind ``star``, a link (a, b) to some set behind ``target`` in the same pair, if there is one.
 
     What a set shares with the typical set of the target is counted once. For every other set
     there, only the n-grams in which it differs from the typical one are added or taken off.
     """
-    asking = pairs.join(member.select("star", "set_id"), "star").select("target", "set_id").distinct()
+    asking = pairs.join(member.select("star", "set_id", "size"), "star").select("target", "set_id", "size").distinct()
     targets = member.select(F.col("star").alias("target"), "set_id", "size").join(pairs.select("target").distinct(), "target", "left_semi")
     asking, targets = stored(asking), stored(targets)
     sets = _sets(docs, described, asking.select("set_id").union(targets.select("set_id")).distinct(), words)
-    parts = targets.groupBy("target").agg(F.ceil(F.sum("size") / CHUNK_GRAMS).cast("int").alias("parts"))
-    asking = asking.join(parts, "target").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(sets, "set_id")
-    targets = targets.join(parts, "target").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")).join(sets, "set_id")
-
+    asking, targets = (rows.join(sets, "set_id") for rows in _dealt(asking, targets))
     asking = asking.toDF(*asking.columns)  # columns of its own, apart from those of targets
 
     def link(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -250,7 +265,8 @@ def _links_through_stars(docs: DataFrame, described: DataFrame, member: DataFram
                 found += [(own, ids[similar[0]])] if len(similar) else []
         return pa.table({x: pa.array([pair[i] for pair in found], pa.int64()) for i, x in enumerate("ab")})
 
-    return asking.groupBy("target", "part").cogroup(targets.groupBy("target", "part")).applyInArrow(link, "a long, b long")
+    group = ["target", "part", "asking_part"]
+    return asking.groupBy(*group).cogroup(targets.groupBy(*group)).applyInArrow(link, "a long, b long")
 
 
 def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
