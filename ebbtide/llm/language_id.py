@@ -85,12 +85,17 @@ class PieceLanguages:
                 prefix[end, some] += prefix[start, some] * p
         return prefix, chance
 
+    @staticmethod
+    def _short_runs(words: list[str]) -> list[list[str]]:
+        """Each word in runs of at most LONGEST_WORD letters."""
+        return [[w[i : i + LONGEST_WORD] for i in range(0, len(w) or 1, LONGEST_WORD)] for w in words]
+
     def log_chances(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, over all its segmentations.
 
         A run of more than LONGEST_WORD letters counts as several words.
         """
-        runs = [[w[i : i + LONGEST_WORD] for i in range(0, len(w) or 1, LONGEST_WORD)] for w in words]
+        runs = self._short_runs(words)
         logs = np.zeros((sum(map(len, runs)), len(self.languages)))
         for at, length, found in self._cuts([x for run in runs for x in run]):
             logs[at] = np.log(self._forward(len(at), length, found)[0][length])
@@ -98,7 +103,9 @@ class PieceLanguages:
 
     def learn(self, words: list[str], counts: np.ndarray) -> None:
         """Fit the piece probabilities to word counts (a column a language) by expectation and maximisation."""
-        groups = list(self._cuts([w[:LONGEST_WORD] for w in words]))
+        runs = self._short_runs(words)
+        counts = np.repeat(counts, list(map(len, runs)), axis=0)
+        groups = list(self._cuts([x for run in runs for x in run]))
         for _ in range(ROUNDS):
             expected = np.full_like(self.weights, 0.01)
             for at, length, found in groups:
