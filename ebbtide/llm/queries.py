@@ -18,6 +18,7 @@ from ebbtide.llm.packing import pack, token_pieces
 from ebbtide.llm.piece_codec import decode_pieces, encode_pieces
 from ebbtide.llm.secret_scan import find_secrets
 from ebbtide.llm.sharding import shard_by_bytes
+from ebbtide.llm.slack_packing import pack_tightly
 from ebbtide.llm.tree_search import nearest_neighbours
 from ebbtide.llm.url_templates import Rule, judge_urls
 from ebbtide.llm.vectors import usable
@@ -104,3 +105,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are the same text but for small edits, to keep one of each."""
     return link_near_copies(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def padding_free_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1024 without padding, with as few cuts as the lengths allow."""
+    return pack_tightly(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), 1024)
