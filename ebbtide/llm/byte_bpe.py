@@ -17,7 +17,7 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks_file: bytes) -> UnitEncoder:
+def _encoder(ranks_file: bytes, marks: bool) -> UnitEncoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
@@ -27,14 +27,17 @@ def _encoder(ranks_file: bytes) -> UnitEncoder:
     for token, rank in ranks.items():
         sizes[rank] = len(token)
     sizes[-1] = len(END_OF_TEXT)
-    return UnitEncoder(lambda texts: [encoding.encode(x, allowed_special="all") for x in texts], sizes)
+    if marks:
+        return UnitEncoder(lambda texts: [encoding.encode(x, allowed_special="all") for x in texts], sizes)
+    return UnitEncoder(lambda texts: [encoding.encode_ordinary(x) for x in texts], sizes)
 
 
-def byte_bpe(spark: SparkSession, ranks_path: str) -> Callable[[], UnitEncoder]:
+def byte_bpe(spark: SparkSession, ranks_path: str, marks: bool = True) -> Callable[[], UnitEncoder]:
     """A function that gives tasks the encoder of a rank file, which the driver reads and broadcasts.
 
-    The end-of-text mark takes the id after the last rank, also where a text spells it out.
+    The end-of-text mark takes the id after the last rank, also where a text spells it out;
+    without ``marks`` such a text is ordinary.
     """
     with open(ranks_path, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
-    return lambda: _encoder(ranks.value)
+    return lambda: _encoder(ranks.value, marks)

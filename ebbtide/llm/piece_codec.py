@@ -90,7 +90,8 @@ class PieceCodec:
         self.map = CharacterMap(norm.precompiled_charsmap)
         norm.precompiled_charsmap = b""
         library = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.replace("▁", " ").encode()) for p in spec.pieces], np.int64)
+        self.piece_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode() for p in spec.pieces]
+        self.sizes = np.array([len(x) for x in self.piece_bytes], np.int64)
         space = [library.piece_to_id("▁")]
         # The library puts a space before each text but an empty one, which here is the unit's own first one.
         self.units = UnitEncoder(lambda texts: [ids or space for ids in library.encode([x[1:] for x in texts], num_threads=1)], self.sizes)

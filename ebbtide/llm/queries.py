@@ -19,6 +19,7 @@ from ebbtide.llm.piece_codec import decode_pieces, encode_pieces
 from ebbtide.llm.secret_scan import find_secrets
 from ebbtide.llm.sharding import shard_by_bytes
 from ebbtide.llm.slack_packing import pack_tightly
+from ebbtide.llm.token_alignment import align_tokenizers
 from ebbtide.llm.tree_search import nearest_neighbours
 from ebbtide.llm.url_templates import Rule, judge_urls
 from ebbtide.llm.vectors import usable
@@ -110,3 +111,9 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def padding_free_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 1024 without padding, with as few cuts as the lengths allow."""
     return pack_tightly(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), 1024)
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how well two tokenizers' tokens match, to carry vocabularies and embeddings from one to the other."""
+    aligned = align_tokenizers(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

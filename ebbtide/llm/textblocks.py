@@ -123,7 +123,7 @@ class UnitEncoder:
             ids = np.asarray(self.encode([text])[0], np.int32)
             done = np.cumsum(self.id_bytes[ids])
             cuts = np.searchsorted(done, np.cumsum(sizes)) + 1
-            if not np.array_equal(done[cuts - 1], np.cumsum(sizes)):
+            if done[-1] != sizes.sum() or not np.array_equal(done[cuts - 1], np.cumsum(sizes)):
                 regular[part] = False
                 continue
             self._store(hashes[part], ids, np.diff(cuts, prepend=0))
