@@ -177,7 +177,6 @@ def identify_languages(docs: DataFrame, model: PieceLanguages) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
     def predict(text: pa.Array) -> pa.Array:
         model, names, scores = shared.value, [], []
         for row, end, data, offsets in blocks(text):
@@ -190,8 +189,10 @@ def identify_languages(docs: DataFrame, model: PieceLanguages) -> DataFrame:
             scores.append(np.where(letters, 1 / chances.sum(axis=1), 0.0))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang_pred", "score"])
 
+    # Spark copies a deterministic function into every filter on its result, and would then run it twice.
+    once = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
     found = unused_name(docs, "found")
-    return docs.withColumn(found, predict("text")).select("*", f"{found}.*").drop(found)
+    return docs.withColumn(found, once("text")).select("*", f"{found}.*").drop(found)
 
 
 def fold(doc_id: str, folds: int = 4) -> Column:
