@@ -1,42 +1,33 @@
 """Boosted-tree churn models under stratified cross-validation.
 
-Models are MLlib ``GBTClassifier`` fits, each a distributed job over the
-feature table. Settings of a leaf-wise booster map onto MLlib as follows:
-leaves -> ``maxDepth = ceil(log2(leaves))``, learning rate -> ``stepSize``,
-rows per leaf -> ``minInstancesPerNode``, row and feature sampling ->
-``subsamplingRate`` and ``featureSubsetStrategy``. MLlib has no L1/L2 leaf
-penalty, so those settings are carried but not applied.
-
-Early stopping uses a stratified tenth of each fold's *training* part as the
-validation set (``validationIndicatorCol``), so a fold model never sees the
-labels of the rows it scores. MLlib stops when the validation loss improves by
-less than ``validationTol``; it keeps the trees up to the best validation
-round, which is reported as ``best_round``.
-
-The rule needs a stopping set large enough for its loss to level off. With a
-handful of stopping rows (a few dozen labelled accounts in all), a deep tree
-can keep shrinking their loss every round, so the fit runs to ``max_iter``;
-the scores stay valid, but the fit takes as long as the round limit allows.
+Trees are grown by MLlib's ``GBTClassifier``, each fit a distributed job over the feature table.
+Settings of a leaf-wise booster map onto it as follows: leaves -> ``maxDepth = ceil(log2(leaves))``,
+learning rate -> ``stepSize``, rows per leaf -> ``minInstancesPerNode``, row and feature sampling ->
+``subsamplingRate`` and ``featureSubsetStrategy``. What MLlib lacks is added to the fitted trees: L1
+and L2 penalties on their leaves (see :mod:`ebbtide.operators.trees`) and a stop by ranking.
+
+A stratified tenth of each fold's *training* part decides when to stop, so a fold model never sees
+the labels of the rows it scores. A fit has twice as many rounds as its patience; all its prefixes
+are ranked in one pass, and if the AUC was still rising, a fit of twice the length takes its place.
+Equal seeds and rows give equal trees, so the longer fit begins with the shorter one's.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.encoding import FoldEncoding, fit_fold_encoding
 from ebbtide.operators.ranking import row_ranks
 from ebbtide.operators.relational import union_all
 from ebbtide.operators.sampling import seeded_hash
-from ebbtide.sources.storage import shared_folder
+from ebbtide.operators.trees import BoostedTrees, best_prefix
 
 FEATURES_COL = "features"
 
@@ -52,49 +43,58 @@ class BoostingPreset:
     min_instances_per_node: int = 1
     subsampling_rate: float = 1.0
     feature_fraction: float = 1.0
-    reg_alpha: float | None = None
-    reg_lambda: float | None = None
-    patience: int = 100
-    validation_tol: float = 1e-4
+    reg_alpha: float = 0.0
+    reg_lambda: float = 0.0
+    patience: int = 25
     max_bins: int = 32
     seed: int = 42
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @staticmethod
     def depth_for_leaves(leaves: int) -> int:
         return max(1, math.ceil(math.log2(max(2, leaves))))
 
-    def estimator(self, label: str, weight: str | None) -> GBTClassifier:
+    def estimator(self, label: str, weight: str | None, rounds: int) -> GBTClassifier:
         strategy = "all" if self.feature_fraction >= 1.0 else str(round(self.feature_fraction, 6))
         est = GBTClassifier(
-            featuresCol=FEATURES_COL, labelCol=label, maxIter=self.max_iter, stepSize=self.step_size,
+            featuresCol=FEATURES_COL, labelCol=label, maxIter=rounds, stepSize=self.step_size,
             maxDepth=self.max_depth, minInstancesPerNode=self.min_instances_per_node,
             subsamplingRate=self.subsampling_rate, featureSubsetStrategy=strategy, maxBins=self.max_bins,
-            validationIndicatorCol="_is_valid", validationTol=self.validation_tol, seed=self.seed,
-            lossType="logistic")
-        if weight:
-            est = est.setWeightCol(weight)
-        return est
+            seed=self.seed, lossType="logistic")
+        return est.setWeightCol(weight) if weight else est
 
 
 # A leaf-wise booster with 255 leaves, rate 0.02, up to 6000 rounds, 30 rows
-# per leaf, 0.8 row and feature sampling, L1 0.1 and L2 1.0, patience 200.
+# per leaf, 0.8 row and feature sampling, L1 0.1 and L2 1.0.
 PRIMARY = BoostingPreset("primary", max_iter=6000, step_size=0.02, max_depth=BoostingPreset.depth_for_leaves(255),
                          min_instances_per_node=30, subsampling_rate=0.8, feature_fraction=0.8,
-                         reg_alpha=0.1, reg_lambda=1.0, patience=200)
-# A shallower symmetric-tree booster: depth 8, rate 0.03, up to 4000 rounds,
-# L2 3.0, patience 100.
-SECONDARY = BoostingPreset("secondary", max_iter=4000, step_size=0.03, max_depth=8, reg_lambda=3.0, patience=100)
+                         reg_alpha=0.1, reg_lambda=1.0)
+# A second booster to blend with: depth 8, rate 0.03, up to 4000 rounds, L2 3.0.
+SECONDARY = BoostingPreset("secondary", max_iter=4000, step_size=0.03, max_depth=8, reg_lambda=3.0)
 
 
 def assemble(df: DataFrame, cols: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=FEATURES_COL, handleInvalid="keep").transform(df)
 
 
-def positive_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    scored = model.transform(df)
-    keep = [c for c in df.columns if c != FEATURES_COL]
-    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias(out))
+def values_of(cols: list[str]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def fit_trees(data: DataFrame, cols: list[str], preset: BoostingPreset, label: str, weight: str | None, stopping: str) -> BoostedTrees:
+    """Trees learnt where ``stopping`` is false, up to the number that ranks the other rows best."""
+    learning = assemble(data.where(~F.col(stopping)), cols)
+    rounds = 2 * preset.patience
+    while True:
+        rounds = min(rounds, preset.max_iter)
+        model = preset.estimator(label, weight, rounds).fit(learning)
+        trees = BoostedTrees.of(data.sparkSession, model, preset.reg_alpha, preset.reg_lambda)
+        prefixes = trees.prefix_scores(data.where(stopping), values_of(cols), label).toPandas()
+        if prefixes.empty:
+            return trees
+        best, ended = best_prefix(prefixes, preset.patience)
+        if ended or rounds == preset.max_iter:
+            return trees.first(best)
+        rounds *= 2
 
 
 @dataclass
@@ -102,7 +102,7 @@ class FoldModel:
     """A model trained without one fold, with the category encoding it was trained on."""
 
     fold: int
-    model: GBTClassificationModel
+    model: BoostedTrees
     encoding: FoldEncoding | None
     best_round: int
     feature_cols: list[str]
@@ -149,14 +149,13 @@ def fit_fold(data: DataFrame, fold: int, feature_cols: list[str], preset: Boosti
         ratio = (counts["n"] / counts["p"]) if counts["p"] else 1.0
         train = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
         weight = "_w"
-    train = assemble(train, cols)
-    model = preset.estimator(label, weight).fit(train)
-    return FoldModel(fold, model, enc, model.getNumTrees, cols)
+    model = fit_trees(train, cols, preset, label, weight, "_is_valid")
+    return FoldModel(fold, model, enc, model.rounds, cols)
 
 
 def score_with(fm: FoldModel, df: DataFrame, category: str | None, out: str) -> DataFrame:
     rows = fm.encoding.transform(df, f"{category}_target_enc") if (category and fm.encoding) else df
-    return positive_probability(fm.model, assemble(rows, fm.feature_cols), out)
+    return rows.withColumn(out, fm.model.probability(values_of(fm.feature_cols)))
 
 
 def cross_val_predict(data: DataFrame, feature_cols: list[str], preset: BoostingPreset, folds: int = 5,
@@ -194,11 +193,5 @@ def fold_average(models: list[FoldModel], df: DataFrame, category: str | None, o
     return scored.withColumn(out, sum(map(F.col, names), F.lit(0.0)) / len(names)).drop(*names)
 
 
-def save_model(spark: SparkSession, model: GBTClassificationModel) -> str:
-    path = f"{shared_folder(spark)}/ebbtide-models/{uuid.uuid4().hex}"
-    model.write().overwrite().save(path)
-    return path
-
-
 def with_params(preset: BoostingPreset, **kw) -> BoostingPreset:
     return replace(preset, **kw)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,18 @@ def cv_run(spark: SparkSession, data_dir: str, preset: modeling.BoostingPreset)
     return _memo(spark, data_dir, f"cv_{preset.name}", build)
 
 
+def cv_runs(spark: SparkSession, data_dir: str) -> list[modeling.CVResult]:
+    """The runs of both models, fitted side by side."""
+    with ThreadPoolExecutor(2) as pool:
+        return list(pool.map(lambda preset: cv_run(spark, data_dir, preset), (modeling.PRIMARY, modeling.SECONDARY)))
+
+
+def oof_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled accounts with the out-of-fold scores of both models, a and b."""
+    a, b = (run.oof for run in cv_runs(spark, data_dir))
+    return a.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a")).join(b.select("ACCOUNT_ID", F.col("oof_score").alias("b")), "ACCOUNT_ID")
+
+
 def boosted_oof_primary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of the primary boosted-tree model, with each fold model's best round."""
     return cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "fold", "CHURN", "oof_score",
@@ -106,45 +119,43 @@ def boosted_oof_secondary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_average_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring accounts scored by the mean of each model's five fold models."""
     _, scores = full_matrix(spark, data_dir)
-    for preset in (modeling.PRIMARY, modeling.SECONDARY):
-        scores = modeling.fold_average(cv_run(spark, data_dir, preset).models, scores, "REGION", out=f"score_{preset.name}")
+    for run in cv_runs(spark, data_dir):
+        scores = modeling.fold_average(run.models, scores, "REGION", out=f"score_{run.preset.name}")
     return scores.select("ACCOUNT_ID", "score_primary", "score_secondary")
 
 
 def blend_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of each blend weight on the pooled out-of-fold scores; the best one flagged."""
-    p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
-    s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
-    return metrics.blend_search(p.join(s, "ACCOUNT_ID"), "a", "b", "CHURN", steps=20)
+    return metrics.blend_search(oof_pair(spark, data_dir), "a", "b", "CHURN", steps=20)
+
+
+def blend_weight(spark: SparkSession, data_dir: str) -> float:
+    """The chosen blend weight; 0, the smallest, if no weight has an AUC because a class is absent."""
+    best = blend_choice(spark, data_dir).where("is_best = 1").first()
+    return float(best["weight"]) if best else 0.0
 
 
 def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled out-of-fold AUC of each model and of the chosen blend, with the blend weight."""
-    p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
-    s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
-    best = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select("weight", F.col("auc").alias("blend_auc"))
-    aucs = [metrics.roc_auc(p, "a", "CHURN").select(F.col("auc").alias("primary_auc")),
-            metrics.roc_auc(s.join(p.select("ACCOUNT_ID", "CHURN"), "ACCOUNT_ID"), "b", "CHURN")
-            .select(F.col("auc").alias("secondary_auc"))]
-    return attach_scalars(attach_scalars(best, aucs[0]), aucs[1])
+    both, weight = oof_pair(spark, data_dir), blend_weight(spark, data_dir)
+    scores = both.select("CHURN", F.explode(F.create_map(F.lit("primary_auc"), "a", F.lit("secondary_auc"), "b", F.lit("blend_auc"),
+                                                         metrics.blend(F.col("a"), F.col("b"), weight))).alias("score_of", "score"))
+    aucs = metrics.roc_auc(scores, "score", "CHURN", by=["score_of"])
+    named = [F.max(F.when(F.col("score_of") == x, F.col("auc"))).alias(x) for x in ("blend_auc", "primary_auc", "secondary_auc")]
+    return aucs.agg(*named).select(F.lit(weight).alias("weight"), "*")
 
 
 def blended_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled out-of-fold scores of the two models, blended at the chosen weight (stored once per session)."""
     def build():
-        p = cv_run(spark, data_dir, modeling.PRIMARY).oof.select("ACCOUNT_ID", "CHURN", F.col("oof_score").alias("a"))
-        s = cv_run(spark, data_dir, modeling.SECONDARY).oof.select("ACCOUNT_ID", F.col("oof_score").alias("b"))
-        w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).select(F.col("weight").alias("_w"))
-        j = attach_scalars(p.join(s, "ACCOUNT_ID"), w)
-        blended = (F.col("_w") * F.col("a") + (1.0 - F.col("_w")) * F.col("b")).alias("blend")
-        return stored(j.select("ACCOUNT_ID", "CHURN", blended))
+        blended = metrics.blend(F.col("a"), F.col("b"), blend_weight(spark, data_dir)).alias("blend")
+        return stored(oof_pair(spark, data_dir).select("ACCOUNT_ID", "CHURN", blended))
     return _memo(spark, data_dir, "blended_oof", build)
 
 
 def model_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of each fold model of both boosted-tree models, one row per model and fold."""
-    parts = [cv_run(spark, data_dir, preset).oof.select(F.lit(preset.name).alias("model"), "fold", "CHURN", "oof_score")
-             for preset in (modeling.PRIMARY, modeling.SECONDARY)]
+    parts = [run.oof.select(F.lit(run.preset.name).alias("model"), "fold", "CHURN", "oof_score") for run in cv_runs(spark, data_dir)]
     return metrics.roc_auc(parts[0].unionByName(parts[1]), "oof_score", "CHURN", by=["model", "fold"])
 
 
@@ -172,7 +183,7 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended fold-average scores of the scoring accounts (before clipping and layout)."""
-    w = blend_choice(spark, data_dir).where(F.col("is_best") == 1).first()["weight"]
+    w = blend_weight(spark, data_dir)
     avg = fold_average_scoring(spark, data_dir)
     return avg.select("ACCOUNT_ID", metrics.blend(F.col("score_primary"), F.col("score_secondary"), w).alias("blend"))
 
@@ -217,7 +228,7 @@ def _explained(spark: SparkSession, data_dir: str):
         fm = first_fold_model(spark, data_dir)
         labelled, _ = full_matrix(spark, data_dir)
         rows = fm.encoding.transform(labelled, "REGION_target_enc")
-        ex = TreeExplainer.from_model(spark, fm.model)
+        ex = TreeExplainer.of(fm.model)
         attr = attributions(spark, ex, rows, fm.feature_cols)
         return ex, stored(attr)
     return _memo(spark, data_dir, "attributions", build)
