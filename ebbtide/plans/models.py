@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ebbtide.functions.columns import attach_scalars
 from ebbtide.operators import metrics, modeling
 from ebbtide.operators.explain import TreeExplainer, attributions, importance
 from ebbtide.operators.features import COMPACT_FEATURES, base_feature_names, compact_features
-from ebbtide.operators.imputation import fit_imputer
+from ebbtide.operators.imputation import Imputer, fit_imputer
 from ebbtide.operators.ranking import row_ranks
 from ebbtide.operators.sampling import stratified_folds
 from ebbtide.plans.common import table
@@ -32,9 +33,9 @@ _CACHE: dict = {}
 _LOCKS: dict = defaultdict(threading.RLock)
 
 
-def _files_state(spark: SparkSession, data_dir: str) -> int | None:
-    """A number that changes when a file of the inputs does; lists the files without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{data_dir}/{name}.*" for name in SCHEMAS])
+def files_state(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> int | None:
+    """A number that changes when a file of the tables does; lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{data_dir}/{name}.*" for name in tables])
     return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
 
 
@@ -42,7 +43,7 @@ def _memo(spark: SparkSession, data_dir: str, what: str, build):
     """The result of ``build``, kept for the session until an input file changes."""
     k = (spark.sparkContext.applicationId, data_dir, what)
     with _LOCKS[k]:
-        state = _files_state(spark, data_dir)
+        state = files_state(spark, data_dir)
         if k not in _CACHE or _CACHE[k][0] != state:
             _CACHE[k] = state, build()
         return _CACHE[k][1]
@@ -54,11 +55,22 @@ def model_features() -> list[str]:
     return names + [f"{c}_isnan" for c in ratio]
 
 
+def _prepared(spark: SparkSession, data_dir: str):
+    def build():
+        matrix, imputer = prepared_matrix(spark, data_dir)
+        return stored(matrix), imputer
+    return _memo(spark, data_dir, "prepared", build)
+
+
+def fitted_imputer(spark: SparkSession, data_dir: str) -> Imputer:
+    """The values that fill missing features, fitted on the labelled accounts."""
+    return _prepared(spark, data_dir)[1]
+
+
 def full_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Checkpointed prepared matrix: (labelled rows with folds, scoring rows)."""
     def build():
-        mat, _ = prepared_matrix(spark, data_dir)
-        mat = stored(mat)
+        mat, _ = _prepared(spark, data_dir)
         labelled = mat.where(F.col("CHURN").isNotNull())
         folds = stratified_folds(labelled.select("ACCOUNT_ID", "CHURN"), "CHURN", "ACCOUNT_ID", DEFAULT.folds, DEFAULT.seed)
         labelled = stored(modeling.mark_stopping_rows(labelled.join(folds.select("ACCOUNT_ID", "fold"), "ACCOUNT_ID")))
