@@ -23,7 +23,7 @@ DOCS_PER_LANGUAGE = 300
 LONGEST_PIECE, LONGEST_WORD = 12, 40
 ROUNDS = 3
 UNKNOWN = 1e-7
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,8 +129,11 @@ class PieceLanguages:
         start_edge[joined] = end_edge[joined] = True
         starts, ends = np.flatnonzero(start_edge), np.flatnonzero(end_edge)
         codes, hashes = pd.factorize(span_hashes(data, starts, ends))
-        if len(self.known) > REMEMBERED_WORDS or not len(self.scores):
-            self.known, self.scores = {}, np.zeros((0, len(self.languages) + 1))
+        if not len(self.scores):
+            self.scores = np.zeros((0, len(self.languages) + 1))
+        if len(self.known) > REMEMBERED_WORDS:
+            kept = {h: self.known[h] for h in hashes.tolist() if h in self.known}  # common words are in every block
+            self.known, self.scores = dict(zip(kept, range(len(kept)), strict=True)), self.scores[list(kept.values())]
         new = np.array([h not in self.known for h in hashes.tolist()], bool)
         if new.any():
             first = np.zeros(len(hashes), np.int64)
