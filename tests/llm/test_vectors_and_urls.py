@@ -71,3 +71,16 @@ def test_templates_spread_verdicts_to_similar_urls(spark):
     assert {r.template for r in rows} == {"/offer/*", "/news/*"}
     assert {r.verdict for r in rows if r.rule is None and "/offer/" in r.path} == {"block"}
     assert {r.verdict for r in rows if "/news/" in r.path} == {"allow"}
+
+
+def test_hosts_without_labels_follow_the_same_template_elsewhere(spark):
+    """Two small hosts have no rule; one kind of their pages is blocked wherever a rule decides, the other isn't."""
+    rules = [Rule("block", "a.com", "/promo/"), Rule("block", "b.com", "/promo/"), Rule("allow", "a.com", "/text/")]
+    urls = [f"http://{host}/{kind}/{n}{end}" for kind in ("promo", "text") for host, count in (("a.com", 30), ("b.com", 4), ("c.com", 2), ("d.com", 1)) for n in range(count) for end in ("", "/")[: 1 + n % 2]]
+    rows = judge_urls(spark.createDataFrame([*enumerate(urls), (0, urls[0])], "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls) + 1
+    assert {(r.template, r.verdict) for r in rows if r.host in ("c.com", "d.com")} == {("/promo/*", "block"), ("/text/*", "allow")}
+
+
+def test_no_urls_no_verdicts(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
