@@ -8,7 +8,7 @@ sequences take which pieces; each task then looks its own pieces up in the plan.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +20,38 @@ from ebbtide.llm.byte_bpe import byte_bpe
 from ebbtide.llm.storage import stored
 from ebbtide.llm.textblocks import blocks
 
-RANK_GROUPS = 64
+LEAST_RANK_GROUPS, ROWS_PER_RANK_GROUP = 64, 100_000
+
+
+def match_large(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int]]:
+    """Pair off the pieces above a third of the capacity, of which a sequence takes two at most.
+
+    The longest piece goes with the longest partner that still fits, which gives as many pairs
+    as possible. Returns (length, partner's length or 0, number of such sequences).
+    """
+    lengths = sorted(n for n in counts if 3 * n > capacity)
+    left = {n: counts[n] for n in lengths}
+    matched = []
+    while lengths:
+        long = lengths[-1]
+        at = bisect_right(lengths, capacity - long) - 1
+        if at == len(lengths) - 1 and left[long] == 1:
+            at -= 1
+        short = lengths[at] if at >= 0 else 0
+        n = left[long] // 2 if short == long else min(left[long], left[short]) if short else left[long]
+        matched.append((long, short, n))
+        for length in (long, short):
+            if length:
+                left[length] -= n
+        lengths = [length for length in (lengths if short else lengths[:-1]) if left[length]]
+    return matched
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Assign ``counts[length]`` pieces of each length to sequences.
 
-    Pieces go from longest to shortest, each into the fullest sequence that still takes it.
-    Those above a third of the capacity come first and can share a sequence only in pairs, so
-    for them this is a greedy matching: the longest piece has the fewest partners and picks
-    first. The shorter ones then fill the remaining gaps by best fit.
+    Pieces above a third of the capacity are matched in pairs. The others go from longest to
+    shortest, each into the fullest sequence that still takes it.
 
     Rows of the result: length, rank of the first piece, first sequence, pieces a sequence,
     offset of the first of them; the row holds up to the next row's first rank.
@@ -37,6 +59,11 @@ def plan_packing(counts: dict[int, int], capacity: int) -> np.ndarray:
     free: dict[int, list[tuple[int, int]]] = {}
     gaps: list[int] = []
     opened, plan = 0, []
+    placed = dict.fromkeys(counts, 0)
+
+    def place(length: int, first: int, used: int, each: int, offset: int) -> None:
+        plan.append((length, placed[length], first, each, offset))
+        placed[length] += used
 
     def leave(gap: int, first: int, n: int) -> None:
         if gap and n:
@@ -44,9 +71,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> np.ndarray:
                 insort(gaps, gap)
             free.setdefault(gap, []).append((first, n))
 
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
+    for long, short, n in match_large(counts, capacity):
+        place(long, opened, n, 1, 0)
+        if short:
+            place(short, opened, n, 1, long)
+        leave(capacity - long - short, opened, n)
+        opened += n
+
+    for length in sorted((n for n in counts if 3 * n <= capacity), reverse=True):
+        while left := counts[length] - placed[length]:
             at = bisect_left(gaps, length)
             if at == len(gaps):
                 gap, first, n = capacity, opened, -(-left // (capacity // length))
@@ -58,11 +91,10 @@ def plan_packing(counts: dict[int, int], capacity: int) -> np.ndarray:
                     del free[gap], gaps[at]
             each = min(gap // length, left)
             used = min(n, left // each)
-            plan.append((length, rank, first, each, capacity - gap))
+            place(length, first, used * each, each, capacity - gap)
             leave(gap - each * length, first, used)
             leave(gap, first + used, n - used)
-            rank, left = rank + used * each, left - used * each
-    return np.array(plan, np.int64).reshape(-1, 5)
+    return np.array(sorted(plan, key=lambda row: (-row[0], row[1])), np.int64).reshape(-1, 5)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -102,8 +134,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Equal pieces are told apart by doc_id and piece; which of several pieces of one length
     takes which place doesn't matter to the packing. An empty input gives an empty result.
+    Pieces of one length are numbered in groups whose number grows with the table.
     """
-    pieces = stored(pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int")))
+    pieces = stored(pieces)
+    rank_groups = max(LEAST_RANK_GROUPS, pieces.count() // ROWS_PER_RANK_GROUP)
+    pieces = pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(rank_groups)).cast("int"))
     groups = pieces.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(counts, capacity))

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from ebbtide.llm.packing import pack, plan_packing, token_pieces
+from ebbtide.llm.packing import match_large, pack, plan_packing, token_pieces
 from ebbtide.llm.piece_codec import CharacterMap, decode_pieces, encode_pieces
 
 TEXTS = [
@@ -92,9 +92,40 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert pack(pieces.limit(0), 10).count() == 0
 
 
-def test_plan_places_every_piece_once():
-    counts = {700: 5, 900: 3, 1200: 4, 300: 20, 7: 100, 2048: 2}
-    plan = plan_packing(counts, 2048)
+def spread(plan, counts):
+    """(sequence, offset, length) of every piece that the plan places."""
     for length, n in counts.items():
-        firsts = plan[plan[:, 0] == length][:, 1].tolist()
-        assert firsts[0] == 0 and firsts == sorted(firsts) and firsts[-1] < n
+        rows = plan[plan[:, 0] == length].tolist()
+        for (_, rank, first, each, offset), end in zip(rows, [*(r[1] for r in rows[1:]), n]):
+            for step in range(end - rank):
+                yield first + step // each, offset + step % each * length, length
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_plan_places_every_piece_once_without_gaps(seed):
+    rng = np.random.default_rng(seed)
+    counts = {int(n): int(rng.integers(1, 30)) for n in rng.integers(1, 101, 25)}
+    sequences = {}
+    for sequence, offset, length in spread(plan_packing(counts, 100), counts):
+        sequences.setdefault(sequence, []).append((offset, length))
+    assert sum(map(len, sequences.values())) == sum(counts.values())
+    for parts in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(parts)])
+        assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 100
+
+
+def most_pairs(lengths, capacity):
+    """By trying every partner of the first piece, and none."""
+    if len(lengths) < 2:
+        return 0
+    first, rest = lengths[0], lengths[1:]
+    return max(most_pairs(rest, capacity), *(1 + most_pairs(rest[:i] + rest[i + 1 :], capacity) if first + x <= capacity else 0 for i, x in enumerate(rest)))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_large_pieces_form_as_many_pairs_as_possible(seed):
+    lengths = np.random.default_rng(seed).integers(34, 75, 8).tolist()
+    matched = match_large({n: lengths.count(n) for n in lengths}, 100)
+    assert sorted(x for a, b, n in matched for x in [a, b] * n if x) == sorted(lengths)
+    assert all(a + b <= 100 for a, b, _ in matched)
+    assert sum(n for _, b, n in matched if b) == most_pairs(lengths, 100)
