@@ -22,13 +22,14 @@ def _range_of(key: Column, splitters: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, ranges_per_shard: int = 32, samples_per_range: int = 16) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int, ranges_per_shard: int = 32, samples_per_range: int = 16, rows_per_part: int = 1_000_000) -> DataFrame:
     """doc_id, size, text_crc32, shard (from 0) and slot (gapless from 0 in its shard) of every document.
 
     A document's size is its text's UTF-8 bytes plus 8; a null text has no bytes. Shard sizes
     differ by about one document. Repeated rows are dealt like any others; other columns are
     ignored, and an empty table gives an empty result. About ``shards * ranges_per_shard *
-    samples_per_range`` keys are sampled, whatever the size of the table.
+    samples_per_range`` keys are sampled, whatever the size of the table; a range of more than
+    ``rows_per_part`` documents is split further, so that no task grows with the table.
     """
     text = F.coalesce("text", F.lit(""))
     low = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - DOC_BITS)
@@ -50,7 +51,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, ranges_per_shard: int = 32, sam
     ranged = rows.withColumn("range", _range_of(F.col("key"), splitters))
 
     # A range that the sample left too large is cut by document into parts of about the mean size.
-    parts = ranged.groupBy("range").agg(F.ceil(F.sum("size") * (ranges / total)).alias("parts"))
+    enough = F.greatest(F.ceil(F.sum("size") * (ranges / total)), F.ceil(F.count("*") / rows_per_part))
+    parts = ranged.groupBy("range").agg(enough.alias("parts"))
     ranged = ranged.join(F.broadcast(parts), "range").withColumn("part", F.shiftrightunsigned(F.col("low") * F.col("parts"), DOC_BITS))
 
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
