@@ -29,7 +29,7 @@ def positioned_days(obs: DataFrame) -> DataFrame:
     """One row per (account, day, balance) with copies ``c``, positions and account totals.
 
     ``start`` is the number of the account's rows before this group in date
-    order, so the group's rows hold positions ``start+1 .. start+c``. ``peak``
+    order, so the group's rows hold positions ``start+1 .. start+c`` of ``rows``. ``peak``
     is the account's largest non-null balance and ``mean`` its mean over
     non-null rows, both repeated on each row for the streak and spread sums.
     """
@@ -41,24 +41,22 @@ def positioned_days(obs: DataFrame) -> DataFrame:
     return days.select(
         KEY, DATE, BAL, "c",
         (F.sum("c").over(ordered) - F.col("c")).alias("start"),
+        F.sum("c").over(by_acct).alias("rows"),
         F.max(BAL).over(by_acct).alias("peak"),
         (F.sum(cb * F.col(BAL)).over(by_acct) / F.sum(cb).over(by_acct)).alias("mean"),
     )
 
 
 def _slope_parts(in_slice: Column) -> dict[str, Column]:
-    """Weighted sums giving the least-squares slope of balance on row position.
+    """Weighted sums giving the least-squares slope of balance on row position over the latest rows.
 
-    A group of ``c`` rows starting after position ``s`` contributes positions
-    ``s+1..s+c``: their sum ``c s + c(c+1)/2`` and their sum of squares
-    ``c s^2 + s c(c+1) + c(c+1)(2c+1)/6``. Shifting all positions leaves the
-    slope unchanged, so a slice can use positions counted over the whole series.
+    Positions count back from the account's last row and balances from the account's mean, so
+    the sums stay as small as the slice, however many rows precede it. A group of ``c`` rows
+    contributes its middle position ``c`` times.
     """
     c = F.col("c").cast("double")
-    s = F.col("start").cast("double")
     y = F.col(BAL)
-    sx = c * s + c * (c + 1) / 2
-    sxx = c * s * s + s * c * (c + 1) + c * (c + 1) * (2 * c + 1) / 6
+    x = (F.col("start") - F.col("rows")).cast("double") + (c + 1) / 2
 
     def pick(v: Column) -> Column:
         return F.sum(F.when(in_slice, v))
@@ -66,22 +64,20 @@ def _slope_parts(in_slice: Column) -> dict[str, Column]:
     return {
         "n": F.sum(F.when(in_slice, F.col("c"))),
         "nulls": F.sum(F.when(in_slice & y.isNull(), F.col("c"))),
-        "sx": pick(sx),
-        "sxx": pick(sxx),
-        "sy": pick(c * y),
-        "sxy": pick(y * sx),
+        "sx": pick(c * x),
+        "sy": pick(c * (y - F.col("mean"))),
+        "sxy": pick(c * x * (y - F.col("mean"))),
     }
 
 
 def _slope(p: dict[str, Column]) -> Column:
+    """Slope from the sums; ``n`` positions in a row have the squared spread ``n (n^2 - 1) / 12``."""
     n = p["n"].cast("double")
-    num = n * p["sxy"] - p["sx"] * p["sy"]
-    den = n * p["sxx"] - p["sx"] * p["sx"]
     return (
         F.when(p["n"].isNull() | (p["n"] == 0), F.lit(None).cast("double"))
         .when(p["n"] == 1, F.lit(0.0))
         .when(F.coalesce(p["nulls"], F.lit(0)) > 0, F.lit(None).cast("double"))
-        .otherwise(num / den)
+        .otherwise((p["sxy"] - p["sx"] * p["sy"] / n) / (n * (n * n - 1) / 12))
     )
 
 

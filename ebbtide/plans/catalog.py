@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
-from ebbtide.plans import audits, balances, experiments, features, models, outreach, profiling, sampling, scores, transactions
+from ebbtide.plans import audits, balances, behaviour, experiments, features, models, outreach, profiling, sampling, scores, transactions
 
 HERE = Path(__file__).parent
-MODULES = (audits, balances, experiments, features, models, outreach, profiling, sampling, scores, transactions)
+MODULES = (audits, balances, behaviour, experiments, features, models, outreach, profiling, sampling, scores, transactions)
 
 JOBS: dict[str, Callable] = {
     path.stem: next(getattr(module, path.stem) for module in MODULES if hasattr(module, path.stem)) for path in sorted(HERE.glob("*.sql"))
