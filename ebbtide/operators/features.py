@@ -19,33 +19,35 @@ from ebbtide.operators import transactions as tx
 KEY = "ACCOUNT_ID"
 
 
+def feature_groups(cfg: ChurnConfig = DEFAULT) -> dict[str, list[str]]:
+    """The 118 model features before missing flags, in table order, by what they are built from."""
+    weeks = ["wm1", *(f"w{i}" for i in range(cfg.weeks))]
+    return {
+        "window_stats": [name for n in cfg.windows for name in (
+            f"trx_count_{n}d", f"trx_amt_sum_{n}d", f"trx_amt_mean_{n}d", f"trx_amt_std_{n}d", f"trx_amt_max_{n}d")],
+        "recent_counts": [f"trx_count_{d}d" for d in cfg.recent_days],
+        "recency": ["days_since_last_trx"],
+        "type_mix": [f"trxtype_{t}_{cfg.mix_days}d{end}" for end in ("", "_ratio") for t in cfg.trx_types],
+        "breadth": [f"unique_counterparties_{n}d" for n in cfg.breadth_windows],
+        "p2p_inbound": [f"p2p_recv_count_{cfg.mix_days}d"],
+        "type_recency": [f"days_since_last_{t}_{side}" for side in ("sent", "recv") for t in cfg.trx_types],
+        "weekly": [f"trx_{what}_{w}" for w in weeks for what in ("count", "sum")] + [
+            "trx_count_7d_v2", "trx_count_30d_v2", "trx_count_90d_v2", "trx_sum_7d_v2", "trx_sum_30d_v2",
+            "trx_sum_90d_v2", "activity_decay_slope", "weeks_since_active"],
+        "billpay": [f"bill_m{j}" for j in range(cfg.bill_periods)] + ["bill_missed_recent", "days_since_last_billpay"],
+        "balance": balances.LEVEL_COLS + balances.ZERO_PERIOD_COLS + balances.SLOPE_COLS + balances.STREAK_COLS + ["days_since_drain"],
+        "account": ["account_age_days", "GENDER_enc"],
+        "interactions": [
+            "activity_momentum", "channel_shift_ratio", "is_silent_30d", "is_silent_7d", "is_silent_3d",
+            "bal_recent_vs_early", "bal_last_vs_30davg", "p2p_social_ratio", "sum_shift_ratio_7_30",
+            "sum_shift_ratio_30_90", "mean_amt_shift_30_90", "counterparty_shift_30_90", "activity_per_tenure",
+            "dormant_combo", "is_fully_dormant", "is_fully_dormant_30d"],
+    }
+
+
 def base_feature_names(cfg: ChurnConfig = DEFAULT) -> list[str]:
-    """The 118 model features before missing flags, in table order."""
-    names: list[str] = []
-    for n in cfg.windows:
-        names += [f"trx_count_{n}d", f"trx_amt_sum_{n}d", f"trx_amt_mean_{n}d", f"trx_amt_std_{n}d",
-                  f"trx_amt_max_{n}d"]
-    names += [f"trx_count_{d}d" for d in cfg.recent_days]
-    names += ["days_since_last_trx"]
-    names += [f"trxtype_{t}_{cfg.mix_days}d" for t in cfg.trx_types]
-    names += [f"trxtype_{t}_{cfg.mix_days}d_ratio" for t in cfg.trx_types]
-    names += [f"unique_counterparties_{n}d" for n in cfg.breadth_windows]
-    names += [f"p2p_recv_count_{cfg.mix_days}d"]
-    names += [f"days_since_last_{t}_sent" for t in cfg.trx_types]
-    names += [f"days_since_last_{t}_recv" for t in cfg.trx_types]
-    for i in range(-1, cfg.weeks):
-        w = "wm1" if i == -1 else f"w{i}"
-        names += [f"trx_count_{w}", f"trx_sum_{w}"]
-    names += ["trx_count_7d_v2", "trx_count_30d_v2", "trx_count_90d_v2", "trx_sum_7d_v2", "trx_sum_30d_v2",
-              "trx_sum_90d_v2", "activity_decay_slope", "weeks_since_active"]
-    names += [f"bill_m{j}" for j in range(cfg.bill_periods)] + ["bill_missed_recent", "days_since_last_billpay"]
-    names += balances.LEVEL_COLS + balances.ZERO_PERIOD_COLS + balances.SLOPE_COLS + balances.STREAK_COLS
-    names += ["days_since_drain", "account_age_days", "GENDER_enc"]
-    names += ["activity_momentum", "channel_shift_ratio", "is_silent_30d", "is_silent_7d", "is_silent_3d",
-              "bal_recent_vs_early", "bal_last_vs_30davg", "p2p_social_ratio", "sum_shift_ratio_7_30",
-              "sum_shift_ratio_30_90", "mean_amt_shift_30_90", "counterparty_shift_30_90", "activity_per_tenure",
-              "dormant_combo", "is_fully_dormant", "is_fully_dormant_30d"]
-    return names
+    """The names of all groups, in table order."""
+    return [name for group in feature_groups(cfg).values() for name in group]
 
 
 def joined_blocks(trx: DataFrame, bal: DataFrame, kyc: DataFrame, cohort: DataFrame,
@@ -69,7 +71,7 @@ def base_features(trx: DataFrame, bal: DataFrame, kyc: DataFrame, cohort: DataFr
     j = joined_blocks(trx, bal, kyc, cohort, cfg)
     extra = [c for c in cohort.columns if c != KEY]
     inter = interactions.all_interactions(cfg)
-    inter_names = base_feature_names(cfg)[-16:]
+    inter_names = feature_groups(cfg)["interactions"]
     plain = [n for n in base_feature_names(cfg) if n not in inter_names]
     cols = [F.col(KEY), *[F.col(c) for c in extra], accounts.fill_category(F.col("REGION"), cfg).alias("REGION")]
     for n in plain:
