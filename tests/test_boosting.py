@@ -59,3 +59,21 @@ def test_models_side_by_side_take_no_more_jobs_than_one(spark, rows):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(6) <= jobs(1) + 2
+
+
+def test_of_two_siblings_only_the_smaller_is_counted(monkeypatch):
+    # made-up rows for the test: the label depends on the first two of four features
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 32, (4, 3000)).astype(np.uint8)
+    fit = Fit(BoostingPreset("deep", max_iter=1, step_size=0.1, max_depth=5, min_instances_per_node=5), (0, 1, 2, 3), 3.0)
+    block = boosting._Block(0, codes, codes[0] + codes[1] // 2.0 > 30, np.arange(3000, dtype=np.uint64), np.zeros(3000)).after([], 0, fit)
+    whole = boosting._Tree(np.arange(4))
+    while len(whole.waiting):
+        at = boosting._node_of(whole.walk(), codes, block.drawn)
+        whole.split(boosting.best_splits(block.histograms(at, whole.waiting, whole.columns, 32), whole.columns, fit), fit.preset)
+    counted, histograms = [], boosting._Block.histograms
+    monkeypatch.setattr(boosting._Block, "histograms", lambda b, at, nodes, *rest: counted.append(np.isin(at, nodes).sum()) or histograms(b, at, nodes, *rest))
+    tree = boosting._Tree(np.arange(4))
+    block.grow(tree, fit, 32)
+    assert counted[0] == 3000 and len(counted) > 2 and max(counted[1:]) <= 1500
+    assert np.array_equal(tree.sums, whole.sums) and np.array_equal(tree.left, whole.left) and np.array_equal(tree.cut, whole.cut)
