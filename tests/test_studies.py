@@ -7,6 +7,7 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 
+from ebbtide.operators import modeling
 from ebbtide.operators.features import feature_groups
 from ebbtide.operators.modeling import PRIMARY
 from ebbtide.plans.studies import early_warning_horizon, feature_group_ablation
@@ -40,10 +41,13 @@ def test_later_data_does_not_change_the_warning(spark, small, tmp_path):
     assert 0 <= whole[0].oof_auc <= 1
 
 
-def test_ablation_compares_with_all_features(spark, small):
+def test_ablation_compares_with_all_features(spark, small, monkeypatch):
+    trained, train = [], modeling.fit_boosted
+    monkeypatch.setattr(modeling, "fit_boosted", lambda learning, stopping, fits: trained.append(len(fits)) or train(learning, stopping, fits))
     rows = {r.left_out: r for r in feature_group_ablation(spark, small, ["recency", "account"], SHORT).collect()}
     assert {name: r.features for name, r in rows.items()} == {"none": 0, "recency": 1, "account": 3}
     assert all(r.auc_loss == rows["none"].oof_auc - r.oof_auc for r in rows.values())
+    assert trained == [15], "the models of all groups grow side by side"
 
 
 def test_groups_hold_each_feature_once():
