@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
-from ebbtide.operators.modeling import BoostingPreset, assemble, fit_trees, values_of
+from ebbtide.operators.encoding import FoldEncoding
+from ebbtide.operators.modeling import BoostingPreset, FoldModel, assemble, fit_trees, fold_averages, values_of
 from ebbtide.operators.trees import BoostedTrees, best_prefix, penalised_value
 
 COLS = ["a", "b", "c"]
@@ -92,3 +93,22 @@ def test_training_goes_on_while_the_ranking_gains(rows):
     assert 1 <= trees.rounds <= 16 and trees.nodes.equals(longest.first(trees.rounds).nodes)
     assert trees.rounds == best_prefix(trees.prefix_scores(held, values_of(COLS), "y").toPandas(), 2)[0]
     assert len(aucs) == longest.rounds
+
+
+def test_fold_averages_score_a_row_with_all_models_in_one_step(spark):
+    def model(fold, low, high):
+        nodes = pd.DataFrame({"treeID": 0, "id": [0, 1, 2], "prediction": [0.0, low, high], "left": [1, -1, -1], "right": [2, -1, -1],
+                              "feature": [1, -1, -1], "threshold": [0.5, np.nan, np.nan]})
+        codes = spark.createDataFrame([("north", 0.1 * fold)], "REGION string, _enc double")
+        return FoldModel(fold, BoostedTrees(nodes, 2), FoldEncoding("REGION", fold, codes, 1.0), 1, ["a", "REGION_target_enc"])
+
+    runs = {"one": [model(1, -1.0, 2.0), model(9, -3.0, 1.0)], "two": [model(2, 0.0, 4.0)]}
+    rows = spark.createDataFrame([(1, 0.0, "north"), (2, None, "south")], "ACCOUNT_ID long, a double, REGION string")
+    scored = fold_averages(runs, rows, "REGION")
+    assert sorted(scored.columns) == sorted([*rows.columns, "one", "two"])
+    got = scored.orderBy("ACCOUNT_ID").select("one", "two").toPandas().to_numpy()
+    def chance(*margins):
+        return np.mean([1 / (1 + np.exp(-m)) for m in margins])
+
+    assert np.allclose(got, [[chance(-1, 1), chance(0)], [chance(2, 1), chance(4)]])
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
