@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators import boosting
 from ebbtide.operators.boosting import BoostingPreset, Fit, fit_boosted
-from ebbtide.operators.modeling import assemble, fit_trees, values_of
+from ebbtide.operators.modeling import FoldFit, assemble, fit_folds, fit_trees, values_of
 from ebbtide.operators.trees import BoostedTrees
 
 COLS = ["a", "b", "c"]
@@ -77,3 +77,21 @@ def test_of_two_siblings_only_the_smaller_is_counted(monkeypatch):
     block.grow(tree, fit, 32)
     assert counted[0] == 3000 and len(counted) > 2 and max(counted[1:]) <= 1500
     assert np.array_equal(tree.sums, whole.sums) and np.array_equal(tree.left, whole.left) and np.array_equal(tree.cut, whole.cut)
+
+
+def test_features_are_worked_out_twice_however_many_folds(spark, rows):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    region = F.when(F.col("ACCOUNT_ID") % 3 == 0, "north").otherwise("south")
+    data = rows.select("ACCOUNT_ID", *COLS, F.col("y").alias("CHURN"), F.col("held").alias("stopping"), (F.floor(F.col("ACCOUNT_ID") / 5) % 5).alias("fold"), region.alias("REGION"))
+    models, scores = fit_folds(data.mapInArrow(counted, data.schema), [FoldFit(fold, COLS, PRESET, "REGION") for fold in range(5)])
+    assert worked_out.value == 2 * 500 and scores.count() == 500
+    for model in models:
+        others = data.where(F.col("fold") != model.fold).toPandas()
+        assert dict(model.encoding.table.toPandas().to_numpy()) == pytest.approx(others.groupby("REGION")["CHURN"].mean().to_dict())
+        assert model.encoding.fallback == pytest.approx(others["CHURN"].mean())
