@@ -62,6 +62,11 @@ def test_prefixes_are_ranked_as_by_brute_force(spark, rows, model):
     assert trees.prefix_scores(rows.where("y = 1"), values_of(COLS), "y").where("auc is not null").count() == 0
 
 
+def test_ranking_prefixes_takes_one_shuffle(spark, rows, model):
+    found = BoostedTrees.of(spark, model).prefix_scores(rows, values_of(COLS), "y")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_a_longer_fit_begins_with_the_shorter_ones_trees(spark, rows, model):
     longer = BoostedTrees.of(spark, model.__class__.load(_saved(spark, rows))).first(8).nodes
     assert longer.equals(BoostedTrees.of(spark, model).nodes)
