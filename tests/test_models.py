@@ -33,6 +33,12 @@ def test_scoring_run_follows_the_template(spark, small):
     assert (out[~out.ACCOUNT_ID.isin(test_ids)].CHURN_PROB == 0).all()
 
 
+def test_blend_weight_is_searched_once(spark, small, monkeypatch):
+    weight = mp.blend_weight(spark, small)
+    monkeypatch.setattr(mp, "blend_choice", lambda *_: pytest.fail("searched again"))
+    assert mp.blend_weight(spark, small) == weight
+
+
 def test_label_and_id_never_enter_the_model():
     cols = mp.model_features()
     assert "ACCOUNT_ID" not in cols and "CHURN" not in cols and "REGION" not in cols
